@@ -8,10 +8,14 @@ the operators compose.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencekit.operators import extract, labels
+from audiencekit.config import Period
+from audiencekit.functions.columns import distinct_ids
+from audiencekit.operators import activity, extract, features, labels, periods, profile
 from audiencekit.operators.prepare import conform_types, deduplicate_rows, drop_negative_rows
 from audiencekit.plans import standard as S
 from audiencekit.sources.tables import load_tables, read_source
@@ -184,3 +188,139 @@ def multi_campaign_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame
     lab = labels.percentile_label(_brand_affinity(spark, tables_dir, campaigns), "rto_brand",
                                   S.LABELS.percentile)
     return lab.select("campaign", "customer_id", "rto_brand", "target", "threshold")
+
+
+# ---------------------------------------------------------------- activity features
+
+def _audience_lines(t, window, products_filter=None):
+    facts = extract.valid_sales(t.receipt_lines, window)
+    if products_filter is not None:
+        prod = t.products.where(products_filter).select("product_id")
+        facts = facts.join(extract.dimension(prod), on="product_id", how="inner")
+    return facts
+
+
+def daily_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per audience customer and day: spend, distinct receipts and lines of valid sales."""
+    t = load_tables(spark, tables_dir)
+    daily = activity.daily_activity(_audience_lines(t, S.LONG_WINDOW), grain="lines", keys=["customer_id"])
+    return (daily.join(distinct_ids(t.audience), on="customer_id", how="left_semi")
+                 .select("customer_id", "day", "rto", "trn_cnt", "prd_cnt"))
+
+
+def purchase_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days since each audience customer's previous active day."""
+    t = load_tables(spark, tables_dir)
+    daily = activity.daily_activity(_audience_lines(t, S.LONG_WINDOW), grain="lines", keys=["customer_id"])
+    daily = activity.restrict_daily(daily, t.audience)
+    return activity.purchase_gaps(daily, ["customer_id"]).select("customer_id", "day", "days_btw")
+
+
+def _single_slice(facts, population, grain, calc_dt, metrics):
+    daily = activity.daily_activity(facts, grain=grain, keys=["customer_id"])
+    return activity.slice_metrics(activity.restrict_daily(daily, population), calc_dt, metrics,
+                                  keys=["customer_id"])
+
+
+def receipt_rfm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten receipt metrics per audience customer over November in the main formats."""
+    t = load_tables(spark, tables_dir)
+    facts = extract.feature_receipts(t.receipts, t.stores, None, S.SHORT_WINDOW, S.MAIN_FORMATS, dedupe=False)
+    out = _single_slice(facts, t.audience, "receipts", S.TRAIN_CALC_DT, activity.RECEIPT_METRICS)
+    return out.select("customer_id", *activity.RECEIPT_METRICS)
+
+
+def line_rfm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fourteen line metrics per audience customer for the 'Hair care' level-1 slice."""
+    t = load_tables(spark, tables_dir)
+    facts = _audience_lines(t, S.LONG_WINDOW, F.col("category_l1") == "Hair care")
+    out = _single_slice(facts, t.audience, "lines", S.TRAIN_CALC_DT, activity.LINE_METRICS)
+    return out.select("customer_id", *activity.LINE_METRICS)
+
+
+def price_tier_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active days, spend and lines per audience customer for tier 2 of 'Beauty & care'."""
+    t = load_tables(spark, tables_dir)
+    facts = _audience_lines(t, S.LONG_WINDOW,
+                            (F.col("price_tier") == 2) & (F.col("category_l0") == "Beauty & care"))
+    out = _single_slice(facts, t.audience, "lines", S.TRAIN_CALC_DT, activity.PRICE_METRICS)
+    return out.select("customer_id", *activity.PRICE_METRICS)
+
+
+def window_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt metrics of the long (3m) and short (1m) windows side by side."""
+    t = load_tables(spark, tables_dir)
+    m = features.receipt_slice_metrics(t, t.audience, S.TRAIN_FEATURES)
+    return features.window_features(m, S.TRAIN_FEATURES)
+
+
+def format_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt metrics per store format over the short window."""
+    t = load_tables(spark, tables_dir)
+    m = features.receipt_slice_metrics(t, t.audience, S.TRAIN_FEATURES)
+    return features.format_features(m, S.TRAIN_FEATURES)
+
+
+def category_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line metrics for campaign A's ancestors at levels 1 and 0."""
+    t = load_tables(spark, tables_dir)
+    m = features.line_slice_metrics(t, t.audience, S.TRAIN_FEATURES, S.CAMPAIGN_A)
+    return features.category_features(m, S.TRAIN_FEATURES)
+
+
+def price_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity per price tier and ancestor level of campaign A's category."""
+    t = load_tables(spark, tables_dir)
+    m = features.line_slice_metrics(t, t.audience, S.TRAIN_FEATURES, S.CAMPAIGN_A)
+    return features.price_features(m, S.TRAIN_FEATURES)
+
+
+YEAR_2025 = (datetime.date(2025, 1, 1), datetime.date(2026, 1, 1))
+
+
+def assign_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines of 2025 tagged with their calendar month."""
+    t = load_tables(spark, tables_dir)
+    facts = extract.valid_sales(t.receipt_lines, Period(*YEAR_2025))
+    return periods.assign_periods(facts, *YEAR_2025).select(
+        "customer_id", "receipt_id", "product_id", "ts", "amount", "period_start", "period_end")
+
+
+def monthly_rfm_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt metrics per audience customer for every month of 2025, as of each month's end."""
+    t = load_tables(spark, tables_dir)
+    facts = extract.feature_receipts(t.receipts, t.stores, None, Period(*YEAR_2025), S.MAIN_FORMATS,
+                                     dedupe=False)
+    tagged = periods.assign_periods(facts, *YEAR_2025).withColumnRenamed("period_start", "slice")
+    daily = activity.daily_activity(tagged, grain="receipts")
+    out = activity.slice_metrics(activity.restrict_daily(daily, t.audience),
+                                 F.add_months(F.col("slice"), 1), activity.RECEIPT_METRICS)
+    return out.select("customer_id", F.col("slice").alias("period_start"), *activity.RECEIPT_METRICS)
+
+
+# ---------------------------------------------------------------- profile
+
+def home_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each audience customer's region of most receipts in the 60 days before 2025-12-01."""
+    t = load_tables(spark, tables_dir)
+    return profile.home_region(t.receipts, t.stores, t.audience, S.SCORE_CALC_DT)
+
+
+def customer_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gender, home region, age and tenure of audience customers at 2025-12-01."""
+    t = load_tables(spark, tables_dir)
+    regions = profile.home_region(t.receipts, t.stores, t.audience, S.SCORE_CALC_DT)
+    return profile.customer_profile(t.customers, regions, t.audience, S.SCORE_CALC_DT)
+
+
+def segment_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest cluster per audience customer in formats МД, МК, БФ."""
+    t = load_tables(spark, tables_dir)
+    return profile.segment_pivot(t.segments, t.customers, t.audience, S.SEGMENT_FORMATS)
+
+
+def fill_unknown_segment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment clusters with each missing value set to its column's maximum + 1."""
+    pivot = segment_pivot_job(spark, tables_dir)
+    filled, _ = profile.fill_unknown_segment(pivot)
+    return filled
