@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from audiencekit.config import Period
 from audiencekit.functions.columns import distinct_ids
-from audiencekit.operators import activity, extract, features, labels, periods, profile
+from audiencekit.operators import activity, extract, features, labels, outliers, periods, prepare, profile
 from audiencekit.operators.prepare import conform_types, deduplicate_rows, drop_negative_rows
 from audiencekit.plans import standard as S
 from audiencekit.sources.tables import load_tables, read_source
@@ -324,3 +324,87 @@ def fill_unknown_segment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     pivot = segment_pivot_job(spark, tables_dir)
     filled, _ = profile.fill_unknown_segment(pivot)
     return filled
+
+
+# ---------------------------------------------------------------- feature matrix, regions, outliers
+
+def audience_matrix(spark: SparkSession, tables_dir: str, campaign=S.CAMPAIGN_A) -> DataFrame:
+    """The audience's feature matrix for a campaign's category set, as of the scoring date."""
+    t = load_tables(spark, tables_dir)
+    return features.feature_matrix(t, t.audience, campaign, S.SCORE_FEATURES).frame
+
+
+def training_matrix(spark: SparkSession, tables_dir: str, campaign=S.CAMPAIGN_A) -> DataFrame:
+    """The feature matrix of a campaign's labelled customers, as of the training date."""
+    t = load_tables(spark, tables_dir)
+    labelled = _brand_affinity(spark, tables_dir, [campaign]).select("customer_id")
+    return features.feature_matrix(t, labelled, campaign, S.TRAIN_FEATURES).frame
+
+
+def feature_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 109-feature matrix of the audience for campaign A's category set."""
+    return audience_matrix(spark, tables_dir)
+
+
+def region_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home regions of campaign A's labelled customers ranked by customer count, top 100 coded."""
+    return prepare.region_ranking(training_matrix(spark, tables_dir), top_n=100, coverage=1.0)
+
+
+def encode_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audience matrix's regions replaced by campaign A's training codes."""
+    codes = prepare.region_codes(region_ranking_job(spark, tables_dir))
+    return prepare.encode_region(audience_matrix(spark, tables_dir), codes).select("customer_id", "region_code")
+
+
+def tenure_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audience matrix rows registered at least 60 days before the scoring date."""
+    m = audience_matrix(spark, tables_dir)
+    return m.where(F.col("enrollment_days") >= S.OUTLIERS.min_enrollment).select("customer_id", "enrollment_days")
+
+
+def _fence_job(spark, tables_dir, make):
+    m = audience_matrix(spark, tables_dir).cache()
+    return outliers.fence_report(m, make(m))
+
+
+def iqr_fence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-IQR fences of rto_1m and avg_daily_bill_1m over the audience matrix."""
+    return _fence_job(spark, tables_dir, lambda m: [outliers.iqr_fence(m, "rto_1m", 2.0),
+                                                    outliers.iqr_fence(m, "avg_daily_bill_1m", 2.0)])
+
+
+def approx_outlier_fences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two-IQR fences from approximate quartiles."""
+    return _fence_job(spark, tables_dir,
+                      lambda m: [outliers.iqr_fence(m, "rto_1m", 2.0, approximate=True),
+                                 outliers.iqr_fence(m, "avg_daily_bill_1m", 2.0, approximate=True)])
+
+
+def log_sigma_fence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-normal fence of rto_1m over the audience matrix."""
+    return _fence_job(spark, tables_dir, lambda m: [outliers.log_sigma_fence(m, "rto_1m")])
+
+
+def daily_bill_fence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fence of avg_daily_bill_1m paired with rto_1m's log-normal upper bound."""
+    return _fence_job(spark, tables_dir, lambda m: [
+        outliers.daily_bill_fence(m, "avg_daily_bill_1m", outliers.log_sigma_fence(m, "rto_1m"))])
+
+
+def visit_days_fence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-and-a-half-IQR fence of trn_days_1m over the audience matrix."""
+    return _fence_job(spark, tables_dir, lambda m: [outliers.iqr_fence(m, "trn_days_1m", 1.5)])
+
+
+def remove_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audience matrix rows passing tenure and the IQR fences of rto_1m and avg_daily_bill_1m."""
+    m = audience_matrix(spark, tables_dir).cache()
+    return outliers.remove_outliers(m, S.OUTLIERS).select(
+        "customer_id", "enrollment_days", "rto_1m", "avg_daily_bill_1m")
+
+
+def outlier_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audience rows before filtering, dropped by tenure, dropped by fences and remaining."""
+    m = audience_matrix(spark, tables_dir).cache()
+    return outliers.outlier_funnel(m, S.OUTLIERS)
