@@ -9,13 +9,31 @@ the operators compose.
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencekit.config import Period
 from audiencekit.functions.columns import distinct_ids
-from audiencekit.operators import activity, extract, features, labels, outliers, periods, prepare, profile
+from audiencekit.operators import (
+    activity,
+    evaluate,
+    extract,
+    features,
+    labels,
+    outliers,
+    periods,
+    prepare,
+    profile,
+    quality,
+    sampling,
+)
+from audiencekit.plans import run, scoring, training
+from audiencekit.session import checkpoint_dir, scratch_path
+from audiencekit.sources import staging
+from audiencekit.sources.publish import publish_scores
+from audiencekit.sources.versioned import VersionedStore
 from audiencekit.operators.prepare import conform_types, deduplicate_rows, drop_negative_rows
 from audiencekit.plans import standard as S
 from audiencekit.sources.tables import load_tables, read_source
@@ -408,3 +426,224 @@ def outlier_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audience rows before filtering, dropped by tenure, dropped by fences and remaining."""
     m = audience_matrix(spark, tables_dir).cache()
     return outliers.outlier_funnel(m, S.OUTLIERS)
+
+
+# ---------------------------------------------------------------- runs, models and sinks
+
+def run_store(spark: SparkSession, tables_dir: str, params=S.STANDARD_RUN, purpose: str = "standard"):
+    """The versioned store of runs over these tables and parameters, in the shared folder."""
+    fingerprint = training.slug(f"{tables_dir.rstrip('/')}|{purpose}|{params!r}")
+    return VersionedStore(spark, f"{checkpoint_dir(spark)}/audiencekit-runs/{fingerprint}")
+
+
+def trained_run(spark: SparkSession, tables_dir: str, params=S.STANDARD_RUN, purpose: str = "standard"):
+    """Models of the latest complete training run over these inputs; trains one when there is none."""
+    t = load_tables(spark, tables_dir)
+    store = run_store(spark, tables_dir, params, purpose)
+    try:
+        models = training.load_models(spark, store, params.campaigns)
+        version = store.latest(f"models/{training.slug(params.campaigns[0].key)}")
+        data = training.load_training(spark, store, params, version, models)
+    except FileNotFoundError:
+        data = training.prepare_training(spark, t, params, store)
+        models, _ = training.train_campaigns(data, params, store)
+    return t, store, data, models
+
+
+def prepare_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels and feature matrices of campaigns A and B: customers with both, and their target."""
+    t = load_tables(spark, tables_dir)
+    store = run_store(spark, tables_dir)
+    data = training.prepare_training(spark, t, S.STANDARD_RUN, store)
+    return training.training_rows(data)
+
+
+def train_campaigns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save campaigns A and B's models; the training population's scores."""
+    t = load_tables(spark, tables_dir)
+    store = run_store(spark, tables_dir)
+    data = training.prepare_training(spark, t, S.STANDARD_RUN, store)
+    _, scores = training.train_campaigns(data, S.STANDARD_RUN, store)
+    store.save("training_scores", scores, data.version)
+    return store.load("training_scores", data.version)
+
+
+def score_campaigns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outlier-filtered audience scores of campaigns A and B, published as a whole."""
+    t, store, data, models = trained_run(spark, tables_dir)
+    matrices = scoring.prepare_scoring(t, S.STANDARD_RUN, models)
+    scores, _ = scoring.score_campaigns(spark, matrices, S.STANDARD_RUN, models)
+    version = store.save("scores", scores)
+    publish_scores(store.load("scores", version), store, version=version)
+    return store.load("scores", version)
+
+
+def train_and_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole run for campaigns A and B: train, save, score, publish."""
+    t = load_tables(spark, tables_dir)
+    return run.train_and_score(spark, t, S.STANDARD_RUN, run_store(spark, tables_dir, purpose="full").root)
+
+
+def _campaign_a(spark, tables_dir):
+    t, store, data, models = trained_run(spark, tables_dir)
+    return t, data, models[S.CAMPAIGN_A.key]
+
+
+def _holdout_scores(data, model, campaign) -> DataFrame:
+    ts = data.training_set(campaign)
+    split = sampling.stratified_split(ts.select("customer_id", "target"), fraction=S.STANDARD_RUN.model.holdout_fraction,
+                                      seed=S.STANDARD_RUN.model.split_seed)
+    holdout = ts.join(split.where(F.col("part") == "holdout").select("customer_id"), on="customer_id",
+                      how="left_semi")
+    return model.raw_scores(holdout).select("customer_id", "target", "score")
+
+
+def fit_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign A's boosted trees fitted on the 80% part; scores of the held-out 20%."""
+    _, data, model = _campaign_a(spark, tables_dir)
+    return _holdout_scores(data, model, S.CAMPAIGN_A)
+
+
+def holdout_evaluation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out AUC and class counts of each campaign model."""
+    _, _, data, models = trained_run(spark, tables_dir)
+    rows = []
+    for c in S.STANDARD_RUN.campaigns:
+        h = _holdout_scores(data, models[c.key], c).cache()
+        counts = h.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("target") == 1).alias("p")).first()
+        rows.append((c.key, int(counts["n"]), int(counts["p"]), float(evaluate.auc(h))))
+    return spark.createDataFrame(rows, "campaign string, holdout_rows bigint, holdout_positives bigint, auc double")
+
+
+def predict_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign A's saved model applied to the outlier-filtered audience matrix."""
+    t, _, model = _campaign_a(spark, tables_dir)
+    matrix = features.feature_matrix(t, t.audience, S.CAMPAIGN_A, S.SCORE_FEATURES,
+                                     segment_fills=model.segment_fills).frame.cache()
+    kept = outliers.remove_outliers(matrix, S.OUTLIERS)
+    return model.score(kept)
+
+
+def model_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign A's model scores before and after a save to a fresh path and a reload."""
+    from audiencekit.operators.model import CampaignModel
+
+    _, data, model = _campaign_a(spark, tables_dir)
+    rows = data.training_set(S.CAMPAIGN_A)
+    before = model.score(rows)
+    path = scratch_path(spark, "model-roundtrip")
+    model.save(path)
+    after = CampaignModel.load(spark, path).score(rows)
+    return (before.withColumnRenamed("score", "score_before").withColumnRenamed("calibrated_score", "calibrated_before")
+                  .join(after.withColumnRenamed("score", "score_after")
+                             .withColumnRenamed("calibrated_score", "calibrated_after"), on="customer_id")
+                  .select("customer_id", "score_before", "score_after", "calibrated_before", "calibrated_after"))
+
+
+def _training_set_a(spark, tables_dir) -> DataFrame:
+    labelled = _campaign_a_labels(spark, tables_dir).select("customer_id", "target")
+    return prepare.training_set(labelled, training_matrix(spark, tables_dir, S.CAMPAIGN_A))
+
+
+def undersample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign A's training set with the majority class sampled down to the minority size."""
+    ts = _training_set_a(spark, tables_dir).select("customer_id", "target")
+    return sampling.undersample(ts, seed=42).select("customer_id", "target", "part")
+
+
+def stratified_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign A's training set split 80/20 within each class."""
+    ts = _training_set_a(spark, tables_dir).select("customer_id", "target")
+    return sampling.stratified_split(ts, fraction=0.2, seed=27).select("customer_id", "target", "part")
+
+
+def out_of_fold_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balanced-sample customers scored by the fold model that never saw them; leftovers by the final model."""
+    from audiencekit.operators.model import assemble, fit_classifier, model_inputs, positive_probability
+
+    _, data, model = _campaign_a(spark, tables_dir)
+    ts = data.training_set(S.CAMPAIGN_A)
+    parts = sampling.undersample(ts.select("customer_id", "target"), seed=42)
+    folds = sampling.stratified_folds(parts.where(F.col("part") == "sample"), 2, seed=42)
+    cols = model_inputs(ts.columns)
+    codes = model.region_codes
+    params = S.STANDARD_RUN.model
+    trees = params.tree_count(S.CAMPAIGN_A)
+    with_fold = assemble(ts.join(folds.select("customer_id", "fold"), on="customer_id", how="left")
+                           .join(parts.select("customer_id", "part"), on="customer_id"), cols, codes).cache()
+    out = []
+    for f in (0, 1):
+        clf = fit_classifier(with_fold.where(F.col("fold") == 1 - f), params, trees)
+        out.append(positive_probability(clf.transform(with_fold.where(F.col("fold") == f))))
+    final = fit_classifier(with_fold.where(F.col("part") == "sample"), params, trees)
+    out.append(positive_probability(final.transform(with_fold.where(F.col("part") == "leftover"))))
+    result = out[0].unionByName(out[1]).unionByName(out[2])
+    return result.select("customer_id", "target", F.col("fold").cast("int").alias("fold"), "score")
+
+
+def category_mode_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A category-mode model for hair dye: share-of-spend labels and 400 boosted trees."""
+    params = S.CATEGORY_RUN
+    t = load_tables(spark, tables_dir)
+    store = run_store(spark, tables_dir, params, purpose="category")
+    data = training.prepare_training(spark, t, params, store)
+    models, scores = training.train_campaigns(data, params, store)
+    labels_ = data.labels.select("customer_id", "target")
+    return scores.join(labels_, on="customer_id").select("customer_id", "target", "score", "calibrated_score")
+
+
+def stage_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign A's feature lines staged as a bucketed table, read back, then dropped."""
+    t = load_tables(spark, tables_dir)
+    lines = extract.feature_lines(t.receipt_lines, t.products, t.audience, S.LONG_WINDOW, S.CAMPAIGN_A)
+    name = f"stage_feature_lines_{uuid.uuid4().hex[:8]}"
+    checkpoint_dir(spark)
+    with staging.staged(lines, name) as table:
+        kept = table.checkpoint()
+    return kept
+
+
+def versioned_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids saved as a new dataset version and loaded back as the latest version."""
+    t = load_tables(spark, tables_dir)
+    store = VersionedStore(spark, scratch_path(spark, "datasets"))
+    store.save("customers", t.customers.select("customer_id"))
+    return store.load("customers")
+
+
+# ---------------------------------------------------------------- ingestion and data quality
+
+def ingest_receipt_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw receipt lines validated, written by day, bad rows quarantined; rows per day and reason."""
+    from audiencekit.sources.ingest import ingest_receipt_lines
+
+    root = scratch_path(spark, "ingest-lines")
+    return ingest_receipt_lines(spark, f"{tables_dir.rstrip('/')}/receipt_lines.parquet",
+                                f"{root}/clean", f"{root}/quarantine")
+
+
+def ingest_receipts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw receipt headers deduplicated, validated and upserted by receipt id."""
+    from audiencekit.sources.ingest import ingest_receipts
+
+    store = VersionedStore(spark, scratch_path(spark, "ingest-receipts"))
+    return ingest_receipts(spark, f"{tables_dir.rstrip('/')}/receipts.parquet", store)
+
+
+def reconcile_receipt_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts whose header total disagrees with their lines, or that lack lines or a header."""
+    t = load_tables(spark, tables_dir)
+    return quality.reconcile_receipt_totals(t.receipts, t.receipt_lines)
+
+
+def late_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per purchase day, lines loaded more than two days late."""
+    t = load_tables(spark, tables_dir)
+    tz = spark.conf.get("spark.sql.session.timeZone", "UTC")
+    return quality.late_arrivals(t.receipt_lines, session_tz=tz)
+
+
+def approx_receipt_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct receipts and purchase days per customer over the long window."""
+    t = load_tables(spark, tables_dir)
+    return quality.approx_receipt_counts(t.receipt_lines, S.LONG_WINDOW)

@@ -63,3 +63,13 @@ STANDARD_RUN = RunParams(
     model=ModelParams(),
     description="weekly run",
 )
+
+CATEGORY_RUN = RunParams(
+    campaigns=(CATEGORY_CAMPAIGN,),
+    labels=CATEGORY_LABELS,
+    train_features=TRAIN_FEATURES,
+    score_features=SCORE_FEATURES,
+    outliers=OUTLIERS,
+    model=ModelParams(),
+    description="weekly run",
+)

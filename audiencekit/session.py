@@ -21,6 +21,7 @@ def local_session(app: str = "audiencekit", cores: str = "*", shuffle_partitions
     """A local session for tests and single-machine runs (UI off)."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(k, v)
