@@ -40,17 +40,21 @@ def _first_reason(rules: list[tuple[Column, str]]) -> Column:
     return expr.otherwise("ok")
 
 
-LINE_RULES = [
-    (F.col("customer_id").isNull(), "customer_null"),
-    (F.col("product_id").isNull(), "product_null"),
-    (F.col("amount").isNull(), "amount_null"),
-    (~F.coalesce(F.col("operation_type").isin(list(OPERATION_TYPES)), F.lit(False)), "bad_operation"),
-]
+def _bad_operation() -> Column:
+    return ~F.coalesce(F.col("operation_type").isin(list(OPERATION_TYPES)), F.lit(False))
 
-RECEIPT_RULES = [
-    (F.col("amount").isNull(), "amount_null"),
-    (~F.coalesce(F.col("operation_type").isin(list(OPERATION_TYPES)), F.lit(False)), "bad_operation"),
-]
+
+def line_rules() -> list[tuple[Column, str]]:
+    """Checks of a raw line, in order; the first that holds names the reason."""
+    return [(F.col("customer_id").isNull(), "customer_null"),
+            (F.col("product_id").isNull(), "product_null"),
+            (F.col("amount").isNull(), "amount_null"),
+            (_bad_operation(), "bad_operation")]
+
+
+def receipt_rules() -> list[tuple[Column, str]]:
+    """Checks of a raw receipt header, in order."""
+    return [(F.col("amount").isNull(), "amount_null"), (_bad_operation(), "bad_operation")]
 
 
 def ingest_receipt_lines(spark: SparkSession, paths, clean_path: str, quarantine_path: str) -> DataFrame:
@@ -60,7 +64,7 @@ def ingest_receipt_lines(spark: SparkSession, paths, clean_path: str, quarantine
     (day, reason), counted from what was written.
     """
     raw = read_declared(spark, paths, RECEIPT_LINE_SCHEMA)
-    tagged = raw.withColumn("reason", _first_reason(LINE_RULES)).withColumn("day", F.to_date("ts"))
+    tagged = raw.withColumn("reason", _first_reason(line_rules())).withColumn("day", F.to_date("ts"))
     (tagged.where(F.col("reason") == "ok").drop("reason").sortWithinPartitions("day")
            .write.mode("overwrite").partitionBy("day").parquet(clean_path))
     tagged.where(F.col("reason") != "ok").write.mode("overwrite").parquet(quarantine_path)
@@ -88,7 +92,7 @@ def ingest_receipts(spark: SparkSession, paths, store: VersionedStore, *, table:
                     quarantine: str = "receipts_quarantine", version: str | None = None) -> DataFrame:
     """Deduplicate, validate and upsert raw receipt headers by receipt id (latest load wins)."""
     raw = read_declared(spark, paths, RECEIPT_SCHEMA).dropDuplicates()
-    tagged = raw.withColumn("reason", _first_reason(RECEIPT_RULES))
+    tagged = raw.withColumn("reason", _first_reason(receipt_rules()))
     store.save(quarantine, tagged.where(F.col("reason") != "ok"), version)
     clean = tagged.where(F.col("reason") == "ok").drop("reason").select(
         "receipt_id", "customer_id", "store_id", "ts", "amount", "operation_type", "loaded_at")
