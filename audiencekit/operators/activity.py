@@ -137,6 +137,28 @@ def pivot_slices(metrics: DataFrame, slices: Sequence[str], metric_names: Sequen
     return out
 
 
+def pivot_families(metrics: DataFrame, families, *, require: str | None = None) -> DataFrame:
+    """One wide row per customer for several families at once.
+
+    ``families`` is a list of (slices, metric names).  All families of one
+    fact table are pivoted in a single aggregation, so the slice metrics are
+    computed once however many families read them.
+    """
+    aggs, wanted = [], []
+    for slices, names in families:
+        for s in slices:
+            wanted.append(s)
+            for m in names:
+                v = F.coalesce(F.max(F.when(F.col("slice") == s, F.col(m))), F.lit(0).cast(METRIC_TYPES[m]))
+                aggs.append(v.alias(f"{m}_{s}"))
+    if require is not None:
+        aggs.append(F.max(F.col("slice") == require).alias("__required"))
+    out = metrics.where(F.col("slice").isin(wanted)).groupBy("customer_id").agg(*aggs)
+    if require is not None:
+        out = out.where(F.col("__required")).drop("__required")
+    return out
+
+
 def restrict_daily(daily: DataFrame, population: DataFrame | None) -> DataFrame:
     """Limit daily rows to a population and co-locate each customer's rows."""
     if population is not None:

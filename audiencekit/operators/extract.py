@@ -23,9 +23,24 @@ PRODUCT_ATTRIBUTES = ("category_l0", "category_l1", "category_l2", "manufacturer
                       "sub_brand", "price_tier")
 
 
+_checked_sizes: dict[int, int] = {}
+
+
+def checked_rows(df: DataFrame) -> int:
+    """Row count of a (dimension) plan, counted once per distinct plan in this process."""
+    key = df.semanticHash()
+    if key not in _checked_sizes:
+        _checked_sizes[key] = df.count()
+    return _checked_sizes[key]
+
+
 def dimension(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Mark a dimension table for broadcast when its checked size allows it."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    """Mark a dimension table for broadcast when its checked size allows it.
+
+    Above the bound the join is left to the planner (sort-merge, or an
+    adaptive broadcast if the filtered side turns out small at run time).
+    """
+    return F.broadcast(df) if checked_rows(df) <= max_rows else df
 
 
 def valid_sales(lines: DataFrame, period: Period | None = None) -> DataFrame:
@@ -52,13 +67,22 @@ def category_ancestors(products: DataFrame, categories: Iterable[str], *, level:
                     .distinct())
 
 
+_ancestor_cache: dict[tuple, list[str]] = {}
+
+
 def ancestor_names(products: DataFrame, campaign: Campaign, level: int) -> list[str]:
-    """The ancestor names as a list; bounded by the size of the category tree."""
+    """The ancestor names as a list; bounded by the size of the category tree.
+
+    Looked up once per product table, category set and level in this process.
+    """
     if level == campaign.category_level:
         return list(campaign.categories)
-    rows = category_ancestors(products, campaign.categories, level=level,
-                              from_level=campaign.category_level).collect()
-    return sorted(r["category_name"] for r in rows)
+    key = (products.semanticHash(), campaign.category_level, campaign.categories, level)
+    if key not in _ancestor_cache:
+        rows = category_ancestors(products, campaign.categories, level=level,
+                                  from_level=campaign.category_level).collect()
+        _ancestor_cache[key] = sorted(r["category_name"] for r in rows)
+    return list(_ancestor_cache[key])
 
 
 def _product_columns(products: DataFrame) -> list[str]:

@@ -28,6 +28,7 @@ from audiencekit.operators.activity import (
     RECEIPT_METRICS,
     daily_activity,
     pivot_slices,
+    pivot_families,
     restrict_daily,
     slice_metrics,
     tag_slices,
@@ -176,10 +177,13 @@ def feature_matrix(tables: RetailTables, population: DataFrame, campaign: Campai
         segment_fills, seg_cols)
     names = slice_names(params)
     behaviour = _column_order(names)
-    matrix = (profile.join(window_features(rmetrics, params), on="customer_id", how="inner")
-                     .join(format_features(rmetrics, params), on="customer_id", how="left")
-                     .join(category_features(lmetrics, params), on="customer_id", how="left")
-                     .join(price_features(lmetrics, params), on="customer_id", how="left")
+    # one pivot per fact table: window + format families (the long window decides who
+    # exists), then category + price families
+    receipt_wide = pivot_families(rmetrics, [(names.window, RECEIPT_METRICS), (names.formats, RECEIPT_METRICS)],
+                                  require=params.long.suffix)
+    line_wide = pivot_families(lmetrics, [(names.categories, LINE_METRICS), (names.prices, PRICE_METRICS)])
+    matrix = (profile.join(receipt_wide, on="customer_id", how="inner")
+                     .join(line_wide, on="customer_id", how="left")
                      .join(segments, on="customer_id", how="left"))
     types = dict(matrix.dtypes)
     numeric = ["gender_code", "cus_age", "enrollment_days", *behaviour, *seg_cols]

@@ -147,8 +147,11 @@ def percentile_label(df: DataFrame, metric: str, percentile: float, *,
     """Add ``threshold`` and ``target`` = metric >= threshold, per group ``by``.
 
     With no positive value in a group its threshold is null and every target 0.
-    Thresholds are scalars computed once per group; they enter the plan as literals.
+    Thresholds are scalars computed once per group; they enter the plan as
+    literals.  The (customer-grain) input is persisted while they are computed,
+    so the facts behind it are aggregated once.
     """
+    df = df.persist()
     if by is None or by not in df.columns:
         thr = percentile_threshold(df, metric, percentile, approximate=approximate)
         threshold = F.lit(thr).cast("double")
