@@ -162,5 +162,7 @@ def pivot_families(metrics: DataFrame, families, *, require: str | None = None)
 def restrict_daily(daily: DataFrame, population: DataFrame | None) -> DataFrame:
     """Limit daily rows to a population and co-locate each customer's rows."""
     if population is not None:
-        daily = daily.join(distinct_ids(population), on="customer_id", how="left_semi")
+        from audiencekit.operators.extract import restrict_to_ids
+
+        daily = restrict_to_ids(daily, population)
     return daily.repartition("customer_id")

@@ -43,6 +43,25 @@ def dimension(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFr
     return F.broadcast(df) if checked_rows(df) <= max_rows else df
 
 
+POPULATION_BROADCAST_ROWS = 2_000_000
+
+
+def restrict_to_ids(df: DataFrame, population: DataFrame, column: str = "customer_id") -> DataFrame:
+    """Rows of ``df`` whose id is in ``population`` (each row once), for customer-grain inputs.
+
+    A population of checked, bounded size is broadcast as a semi join, which
+    the optimizer may push down to the raw facts as a cheap filter.  A larger
+    one is inner-joined on its distinct ids at the caller's (already
+    aggregated) grain: the optimizer never moves that join below an
+    aggregation, so raw facts are not shuffled by customer and a very large
+    customer is never gathered in one task.
+    """
+    ids = distinct_ids(population, column)
+    if checked_rows(ids) <= POPULATION_BROADCAST_ROWS:
+        return df.join(F.broadcast(ids), on=column, how="left_semi")
+    return df.join(ids, on=column, how="inner")
+
+
 def valid_sales(lines: DataFrame, period: Period | None = None) -> DataFrame:
     """Sale rows of real customers in real stores inside [begin, end), plus ``day``.
 

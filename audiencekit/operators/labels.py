@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from audiencekit.config import Campaign
 from audiencekit.functions.columns import distinct_ids, safe_ratio
 from audiencekit.functions.quantiles import approx_quantiles, exact_quantiles
-from audiencekit.operators.extract import in_categories
+from audiencekit.operators.extract import in_categories, restrict_to_ids
 
 METRICS = ("rto", "prd_cnt", "trn_cnt")
 
@@ -95,7 +95,7 @@ def brand_affinity(seed_lines: DataFrame, campaigns: Sequence[Campaign],
         groups["_dist"] = is_dist
     out = _three_metrics(tagged, ["campaign", "customer_id"], groups)
     if eligible is not None:
-        out = out.join(distinct_ids(eligible), on="customer_id", how="left_semi")
+        out = restrict_to_ids(out, eligible)
     metric_cols = [f"{m}{g}" for g in groups for m in METRICS]
     return drop_invalid_metrics(out, metric_cols).select("campaign", "customer_id", *metric_cols)
 
@@ -109,7 +109,7 @@ def category_affinity(seed_lines: DataFrame, campaigns: Sequence[Campaign],
     groups = {"": None, "_cat": in_set}
     out = _three_metrics(tagged, ["campaign", "customer_id"], groups)
     if eligible is not None:
-        out = out.join(distinct_ids(eligible), on="customer_id", how="left_semi")
+        out = restrict_to_ids(out, eligible)
     metric_cols = [f"{m}{g}" for g in groups for m in METRICS]
     return drop_invalid_metrics(out, metric_cols).select("campaign", "customer_id", *metric_cols)
 

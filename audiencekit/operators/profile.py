@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencekit.functions.columns import date_literal, distinct_ids, ts_literal
-from audiencekit.operators.extract import dimension
+from audiencekit.operators.extract import dimension, restrict_to_ids
 
 
 def home_region(receipts: DataFrame, stores: DataFrame, population: DataFrame | None,
@@ -30,7 +30,7 @@ def home_region(receipts: DataFrame, stores: DataFrame, population: DataFrame |
                         .distinct())
     counts = per_receipt.groupBy("customer_id", "region").agg(F.count(F.lit(1)).alias("receipts"))
     if population is not None:
-        counts = counts.join(distinct_ids(population), on="customer_id", how="left_semi")
+        counts = restrict_to_ids(counts, population)
     best = Window.partitionBy("customer_id").orderBy(F.desc("receipts"), F.asc_nulls_last("region"))
     return (counts.withColumn("__rn", F.row_number().over(best))
                   .where(F.col("__rn") == 1)
