@@ -1,4 +1,4 @@
-"""audiencekit: look-alike audiences for retail brands on Apache Spark.
+"""audiencekit: audiences that resemble a brand's core buyers, on Apache Spark.
 
 From receipts, receipt lines and the customer, product and store tables the
 library measures each customer's affinity for a brand or a category, labels

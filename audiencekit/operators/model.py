@@ -27,6 +27,10 @@ from audiencekit.session import checkpoint_dir
 
 NON_FEATURES = ("customer_id", "target", "campaign", "part", "fold", "threshold")
 
+# boosted trees make one pass per tree level; below this many rows per partition the
+# per-task overhead outweighs the parallelism, so small training frames are coalesced
+ROWS_PER_TRAINING_PARTITION = 200_000
+
 
 def model_inputs(matrix_columns) -> list[str]:
     """Model feature order: every matrix column but ids and labels, region as its code."""
@@ -47,10 +51,12 @@ def assemble(df: DataFrame, feature_columns: list[str], codes: dict[str, int]) -
 def fit_classifier(train: DataFrame, params: ModelParams, trees: int, *, label: str = "target",
                    cut_lineage: bool = True) -> GBTClassificationModel:
     """Binary boosted trees on an assembled frame; one class only is an error."""
-    classes = [r[0] for r in train.select(label).distinct().collect()]
-    if len(classes) < 2:
-        raise OneClassError(f"cannot fit a classifier: training data has one class only ({classes})")
+    counts = {r[0]: r[1] for r in train.groupBy(label).count().collect()}
+    if len(counts) < 2:
+        raise OneClassError(f"cannot fit a classifier: training data has one class only ({list(counts)})")
     data = train.select("features", F.col(label).cast("double").alias("label"))
+    partitions = max(1, -(-sum(counts.values()) // ROWS_PER_TRAINING_PARTITION))
+    data = data.coalesce(partitions)
     if cut_lineage:
         checkpoint_dir(train.sparkSession)
         data = data.checkpoint()
