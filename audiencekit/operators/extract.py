@@ -148,12 +148,14 @@ def _seed_lines(lines, stores, seed_products, eligible, window, formats) -> Data
 
 
 def feature_lines(lines: DataFrame, products: DataFrame, audience: DataFrame | None,
-                  window: Period, campaign: Campaign) -> DataFrame:
+                  window: Period, campaign: Campaign | Sequence[Campaign]) -> DataFrame:
     """Valid lines in the window for products under the category's level-0 ancestors.
 
-    No store join: every store id above 0 counts.
+    Several campaigns may be given; their level-0 ancestors are united.  No
+    store join: every store id above 0 counts.
     """
-    roots = ancestor_names(products, campaign, 0)
+    campaigns = [campaign] if isinstance(campaign, Campaign) else list(campaign)
+    roots = sorted({r for c in campaigns for r in ancestor_names(products, c, 0)})
     prod = (products.where(F.col("category_l0").isin(roots))
                     .select("product_id", "category_l0", "category_l1", "category_l2", "price_tier"))
     facts = valid_sales(lines, window).select("customer_id", "receipt_id", "day", "product_id", "amount")

@@ -17,6 +17,7 @@ remaining nulls become 0 and a missing region becomes the region '0'.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ from audiencekit.operators.activity import (
     slice_metrics,
     tag_slices,
 )
-from audiencekit.operators.extract import ancestor_names, feature_lines, feature_receipts
+from audiencekit.functions.columns import distinct_ids
+from audiencekit.operators.extract import ancestor_names, feature_lines, feature_receipts, restrict_to_ids
 from audiencekit.operators.labels import drop_invalid_metrics
 from audiencekit.operators.profile import (
     customer_profile,
@@ -93,6 +95,26 @@ def receipt_slice_metrics(tables: RetailTables, population: DataFrame | None,
     return slice_metrics(restrict_daily(daily, population), params.calc_dt, RECEIPT_METRICS)
 
 
+def line_slice_metrics_many(tables: RetailTables, population: DataFrame | None, params: FeatureParams,
+                            tagged_campaigns) -> DataFrame:
+    """Line metrics for several category sets from one read: slice names end in ``__<tag>``."""
+    slices: dict[str, Column | None] = {}
+    for tag, campaign in tagged_campaigns:
+        ancestors = {lv: ancestor_names(tables.products, campaign, lv) for lv in params.levels}
+        for name, cond in line_slices(params, ancestors).items():
+            slices[f"{name}__{tag}"] = cond
+    facts = feature_lines(tables.receipt_lines, tables.products, None, params.long,
+                          [c for _, c in tagged_campaigns])
+    daily = daily_activity(tag_slices(facts, slices), grain="lines")
+    names = slice_names(params)
+    metrics = slice_metrics(restrict_daily(daily, population), params.calc_dt, LINE_METRICS,
+                            drop_invalid=False)
+    cat = [f"{s}__{t}" for t, _ in tagged_campaigns for s in names.categories]
+    price = [f"{s}__{t}" for t, _ in tagged_campaigns for s in names.prices]
+    return metrics.where((F.col("slice").isin(cat) & drop_condition(metrics, LINE_METRICS))
+                         | (F.col("slice").isin(price) & drop_condition(metrics, PRICE_METRICS)))
+
+
 def line_slice_metrics(tables: RetailTables, population: DataFrame | None, params: FeatureParams,
                        campaign: Campaign) -> DataFrame:
     """Line metrics for every category and price slice, each slice's own drop rule applied."""
@@ -166,30 +188,57 @@ def feature_matrix(tables: RetailTables, population: DataFrame, campaign: Campai
     ``segment_fills`` from training are reused when given; otherwise they are
     computed from this population.
     """
-    regions = home_region(tables.receipts, tables.stores, population, params.calc_dt,
-                          params.home_region_days)
-    profile = customer_profile(tables.customers, regions, population, params.calc_dt)
-    rmetrics = receipt_slice_metrics(tables, population, params)
-    lmetrics = line_slice_metrics(tables, population, params, campaign)
-    seg_cols = [f"dna_cluster_{s}" for _, s in params.segment_formats]
-    segments, fills = fill_unknown_segment(
-        segment_pivot(tables.segments, tables.customers, population, params.segment_formats),
-        segment_fills, seg_cols)
+    return feature_matrices(tables, [("matrix", campaign, population)], params,
+                            segment_fills={"matrix": segment_fills})["matrix"]
+
+
+def feature_matrices(tables: RetailTables, members, params: FeatureParams, *,
+                     segment_fills: dict | None = None) -> dict[str, FeatureMatrix]:
+    """Feature matrices for several (key, campaign, population) category sets at once.
+
+    Nothing but the category and price families depends on the category set,
+    so profile, home region, receipt families and segment clusters are built
+    once over the union of the populations, and the line facts are read and
+    aggregated once with every set's category and price slices tagged
+    side by side.  Each set's matrix is then its population's rows of the
+    shared parts joined to its own line families; segment fill values are
+    per set (given, or computed from that set's population).
+    """
+    members = list(members)
+    segment_fills = segment_fills or {}
+    single = len(members) == 1
+    union = members[0][2] if single else reduce(
+        lambda a, b: a.unionByName(b), [distinct_ids(p) for _, _, p in members]).distinct()
+    regions = home_region(tables.receipts, tables.stores, union, params.calc_dt, params.home_region_days)
+    profile = customer_profile(tables.customers, regions, union, params.calc_dt)
+    rmetrics = receipt_slice_metrics(tables, union, params)
     names = slice_names(params)
-    behaviour = _column_order(names)
-    # one pivot per fact table: window + format families (the long window decides who
-    # exists), then category + price families
     receipt_wide = pivot_families(rmetrics, [(names.window, RECEIPT_METRICS), (names.formats, RECEIPT_METRICS)],
                                   require=params.long.suffix)
-    line_wide = pivot_families(lmetrics, [(names.categories, LINE_METRICS), (names.prices, PRICE_METRICS)])
-    matrix = (profile.join(receipt_wide, on="customer_id", how="inner")
-                     .join(line_wide, on="customer_id", how="left")
-                     .join(segments, on="customer_id", how="left"))
-    types = dict(matrix.dtypes)
-    numeric = ["gender_code", "cus_age", "enrollment_days", *behaviour, *seg_cols]
-    cols = [F.col("customer_id"),
-            *[F.coalesce(F.col(c), F.lit(0).cast(types[c])).alias(c.lower()) for c in numeric[:1]],
-            F.coalesce(F.col("region"), F.lit(MISSING_REGION)).alias("region"),
-            *[F.coalesce(F.col(c), F.lit(0).cast(types[c])).alias(c.lower()) for c in numeric[1:]]]
-    frame = matrix.select(*cols)
-    return FeatureMatrix(frame, fills, [c for c in frame.columns if c != "customer_id"])
+    lmetrics = line_slice_metrics_many(tables, union, params, [(f"s{i}", c) for i, (_, c, _) in enumerate(members)])
+    seg_cols = [f"dna_cluster_{s}" for _, s in params.segment_formats]
+    seg_pivot = segment_pivot(tables.segments, tables.customers, union, params.segment_formats)
+    behaviour = _column_order(names)
+    out: dict[str, FeatureMatrix] = {}
+    for i, (key, _, population) in enumerate(members):
+        tag = f"s{i}"
+        fam = [([f"{s}__{tag}" for s in names.categories], LINE_METRICS),
+               ([f"{s}__{tag}" for s in names.prices], PRICE_METRICS)]
+        wide = pivot_families(lmetrics, fam)
+        line_wide = wide.select("customer_id", *[F.col(c).alias(c[: -len(f"__{tag}")])
+                                                 for c in wide.columns if c != "customer_id"])
+        own_profile = profile if single else restrict_to_ids(profile, population)
+        own_pivot = seg_pivot if single else restrict_to_ids(seg_pivot, population)
+        segments, fills = fill_unknown_segment(own_pivot, segment_fills.get(key), seg_cols)
+        matrix = (own_profile.join(receipt_wide, on="customer_id", how="inner")
+                             .join(line_wide, on="customer_id", how="left")
+                             .join(segments, on="customer_id", how="left"))
+        types = dict(matrix.dtypes)
+        numeric = ["gender_code", "cus_age", "enrollment_days", *behaviour, *seg_cols]
+        cols = [F.col("customer_id"),
+                *[F.coalesce(F.col(c), F.lit(0).cast(types[c])).alias(c.lower()) for c in numeric[:1]],
+                F.coalesce(F.col("region"), F.lit(MISSING_REGION)).alias("region"),
+                *[F.coalesce(F.col(c), F.lit(0).cast(types[c])).alias(c.lower()) for c in numeric[1:]]]
+        frame = matrix.select(*cols)
+        out[key] = FeatureMatrix(frame, fills, [c for c in frame.columns if c != "customer_id"])
+    return out

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audiencekit.config import RunParams
 from audiencekit.operators import outliers
-from audiencekit.operators.features import feature_matrix
+from audiencekit.operators.features import feature_matrices
 from audiencekit.operators.model import CampaignModel
 from audiencekit.plans.training import score_table, set_key
 from audiencekit.sources.publish import publish_scores
@@ -22,14 +22,14 @@ def prepare_scoring(tables: RetailTables, params: RunParams, models: dict[str, C
                     audience: DataFrame | None = None) -> dict[str, DataFrame]:
     """The audience's feature matrix once per category set, with training's segment fills."""
     audience = tables.audience if audience is None else audience
-    out: dict[str, DataFrame] = {}
+    members, fills = [], {}
     for c in params.campaigns:
         key = set_key(c)
-        if key in out:
-            continue
-        fills = models[c.key].segment_fills
-        out[key] = feature_matrix(tables, audience, c, params.score_features, segment_fills=fills).frame
-    return out
+        if key not in fills:
+            members.append((key, c, audience))
+            fills[key] = models[c.key].segment_fills
+    built = feature_matrices(tables, members, params.score_features, segment_fills=fills)
+    return {key: fm.frame for key, fm in built.items()}
 
 
 def score_campaigns(spark: SparkSession, matrices: dict[str, DataFrame], params: RunParams,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from audiencekit.config import Campaign, RunParams
 from audiencekit.operators import extract, labels
-from audiencekit.operators.features import feature_matrix
+from audiencekit.operators.features import feature_matrices
 from audiencekit.operators.model import CampaignModel, train_campaign_model
 from audiencekit.operators.prepare import region_codes, region_ranking
 from audiencekit.sources.tables import RetailTables
@@ -93,9 +93,12 @@ def prepare_training(spark: SparkSession, tables: RetailTables, params: RunParam
     by_set: dict[str, list[Campaign]] = {}
     for c in campaigns:
         by_set.setdefault(set_key(c), []).append(c)
+    populations = [(key, members[0],
+                    saved_labels.where(F.col("campaign").isin([c.key for c in members])).select("customer_id"))
+                   for key, members in by_set.items()]
+    built = feature_matrices(tables, populations, params.train_features)
     for key, members in by_set.items():
-        population = saved_labels.where(F.col("campaign").isin([c.key for c in members])).select("customer_id")
-        fm = feature_matrix(tables, population, members[0], params.train_features)
+        fm = built[key]
         name = f"features/{slug(key)}"
         store.save(name, fm.frame, version)
         matrices[key] = store.load(name, version)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from audiencekit.config import RunParams
 from audiencekit.functions.columns import distinct_ids, is_valid_sale
-from audiencekit.operators.features import feature_matrix
+from audiencekit.plans.scoring import prepare_scoring
 from audiencekit.operators.model import CampaignModel
 from audiencekit.plans.training import score_table, set_key
 from audiencekit.sources.tables import RetailTables
@@ -34,13 +34,10 @@ class RescoringSink:
                         .persist())
         try:
             parts = []
-            matrices: dict[str, DataFrame] = {}
+            matrices = prepare_scoring(self.tables, self.params, self.models, audience=changed)
             for c in self.params.campaigns:
                 key = set_key(c)
                 model = self.models[c.key]
-                if key not in matrices:
-                    matrices[key] = feature_matrix(self.tables, changed, c, self.params.score_features,
-                                                   segment_fills=model.segment_fills).frame
                 parts.append(score_table(model.score(matrices[key]), c, self.params.score_features.calc_dt,
                                          self.params.description))
             out = parts[0]
