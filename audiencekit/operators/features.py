@@ -36,7 +36,6 @@ from audiencekit.operators.activity import (
 )
 from audiencekit.functions.columns import distinct_ids
 from audiencekit.operators.extract import ancestor_names, feature_lines, feature_receipts, restrict_to_ids
-from audiencekit.operators.labels import drop_invalid_metrics
 from audiencekit.operators.profile import (
     customer_profile,
     fill_unknown_segment,

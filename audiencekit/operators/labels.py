@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencekit.config import Campaign
-from audiencekit.functions.columns import distinct_ids, safe_ratio
+from audiencekit.functions.columns import safe_ratio
 from audiencekit.functions.quantiles import approx_quantiles, exact_quantiles
 from audiencekit.operators.extract import in_categories, restrict_to_ids
 

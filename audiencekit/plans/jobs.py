@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencekit.config import Period
-from audiencekit.functions.columns import distinct_ids
 from audiencekit.operators import (
     activity,
     evaluate,

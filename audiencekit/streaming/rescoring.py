@@ -10,7 +10,6 @@ keeps, per campaign and customer, the score of the latest batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from audiencekit.config import RunParams
 from audiencekit.functions.columns import distinct_ids, is_valid_sale

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from audiencekit.config import Campaign, Period
 from audiencekit.operators import activity, extract, labels
 from tests import rows as R

@@ -2,7 +2,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from audiencekit.config import Period
 from audiencekit.operators import activity, prepare, profile
 from tests import rows as R
 

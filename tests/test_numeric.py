@@ -2,7 +2,6 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from audiencekit.config import OutlierPolicy
 from audiencekit.functions.quantiles import approx_quantiles, exact_quantiles

@@ -2,7 +2,6 @@ import datetime as dt
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from audiencekit.config import Period
 from audiencekit.operators import activity, extract
