@@ -106,6 +106,8 @@ def prepare_training(spark: SparkSession, tables: RetailTables, params: RunParam
         store.save(f"regions/{slug(key)}", ranking, version)
         codes[key] = region_codes(ranking)
         fills[key] = fm.segment_fills
+        store.save(f"segment_fills/{slug(key)}", spark.createDataFrame(
+            [(column, value) for column, value in fm.segment_fills.items()], "column string, fill int"), version)
         log.info("category set %s: features saved, %d region codes", key, len(codes[key]))
     return TrainingData(saved_labels, matrices, codes, fills, campaigns, version)
 
