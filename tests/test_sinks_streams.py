@@ -132,3 +132,20 @@ def test_customer_totals_stream_equals_batch(spark, tmp_path):
     run_to_end(sales_stream(spark, f"{landing}/arrival=*", RECEIPT_SCHEMA), sink, str(tmp_path / "ck"))
     got = {r.customer_id: tuple(r)[1:] for r in sink.current(spark).collect()}
     assert got == {1: (16.0, 3, 3, D(2025, 3, 1)), 2: (None, 1, 1, D(2025, 1, 1))}
+
+
+def test_ingest_receipt_lines_rerun_replaces(spark, tmp_path):
+    from audiencekit.sources.ingest import ingest_receipt_lines
+
+    rows = [(1, 1, 5, R.ts(2025, 5, 1), 1, 10, 2.0), (1, 1, 5, R.ts(2025, 5, 1), 1, 10, 2.0),
+            (None, 2, 5, R.ts(2025, 5, 2), 1, 10, 2.0), (3, 3, 5, R.ts(2025, 5, 2), 7, 10, 2.0),
+            (4, 4, 5, R.ts(2025, 5, 2), 1, None, 2.0)]
+    raw = str(tmp_path / "raw")
+    R.lines(spark, rows).write.parquet(raw)
+    clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    first = sorted(map(tuple, ingest_receipt_lines(spark, raw, clean, quarantine).collect()))
+    second = sorted(map(tuple, ingest_receipt_lines(spark, raw, clean, quarantine).collect()))
+    assert first == second
+    assert {(r[1], r[2]) for r in first} == {("ok", 2), ("customer_null", 1), ("bad_operation", 1),
+                                             ("product_null", 1)}
+    assert spark.read.parquet(clean).count() == 2
