@@ -49,47 +49,77 @@ def exact_quantiles(df: DataFrame, column: str | Column, probs: Sequence[float],
     Returns one float per probability, or None for each when the column has
     no non-null value.
     """
-    col = (F.col(column) if isinstance(column, str) else column).cast("double")
-    values = df.select(col.alias("v")).where(F.col("v").isNotNull())
+    return exact_quantiles_many(df, {"v": (column, list(probs))}, accuracy=accuracy)["v"]
+
+
+def exact_quantiles_many(df: DataFrame, wanted: dict, *, accuracy: int = DEFAULT_ACCURACY) -> dict:
+    """Exact quantiles of several columns in the same two passes.
+
+    ``wanted`` maps a result name to (column, probabilities); the result maps
+    each name to its list of quantiles (None entries for an all-null column).
+    """
+    names = list(wanted)
+    cols = {n: (F.col(c) if isinstance(c, str) else c).cast("double") for n, (c, _) in wanted.items()}
+    probs = {n: list(p) for n, (_, p) in wanted.items()}
     delta = 3.0 / accuracy
-    lows = [max(0.0, p - delta) for p in probs]
-    highs = [min(1.0, p + delta) for p in probs]
-    stats = values.agg(
-        F.count("v").alias("n"),
-        F.percentile_approx("v", lows + highs, accuracy).alias("b"),
-        F.min("v").alias("lo"),
-        F.max("v").alias("hi"),
-    ).first()
-    n = stats["n"]
-    if not n:
-        return [None for _ in probs]
-    k = len(probs)
-    brackets = [(stats["b"][i], stats["b"][k + i]) for i in range(k)]
-    for attempt in range(3):
-        result = _read_ranks(values, n, probs, brackets)
-        if result is not None:
-            return result
-        # widen: the bracket missed its rank; fall back towards the full range
-        brackets = [(stats["lo"], stats["hi"]) for _ in probs]
-    raise RuntimeError("quantile bracket search did not converge")
-
-
-def _read_ranks(values: DataFrame, n: int, probs: Sequence[float],
-                brackets: list[tuple[float, float]]) -> list[float] | None:
-    merged = _merge(brackets)
-    # gap index = how many merged brackets lie entirely below the value
-    gap = sum(((F.col("v") > F.lit(hi)).cast("int") for _, hi in merged), F.lit(0))
-    inside = None
-    for lo, hi in merged:
-        cond = F.col("v").between(F.lit(lo), F.lit(hi))
-        inside = cond if inside is None else (inside | cond)
-    counted = (values
-               .select(gap.alias("gap"), F.when(inside, F.col("v")).alias("value"))
-               .groupBy("gap", "value").count()
-               .collect())
+    aggs = []
+    for i, n in enumerate(names):
+        lows = [max(0.0, p - delta) for p in probs[n]]
+        highs = [min(1.0, p + delta) for p in probs[n]]
+        aggs += [F.count(cols[n]).alias(f"n{i}"), F.percentile_approx(cols[n], lows + highs, accuracy).alias(f"b{i}"),
+                 F.min(cols[n]).alias(f"lo{i}"), F.max(cols[n]).alias(f"hi{i}")]
+    stats = df.agg(*aggs).first()
+    out: dict = {}
+    brackets, counts = {}, {}
+    for i, n in enumerate(names):
+        counts[n] = stats[f"n{i}"]
+        if not counts[n]:
+            out[n] = [None for _ in probs[n]]
+            continue
+        k = len(probs[n])
+        brackets[n] = [(stats[f"b{i}"][j], stats[f"b{i}"][k + j]) for j in range(k)]
+    pending = [n for n in names if n not in out]
+    for _ in range(3):
+        if not pending:
+            break
+        got = _read_ranks_many(df, {n: (cols[n], counts[n], probs[n], brackets[n]) for n in pending})
+        for n, res in got.items():
+            if res is not None:
+                out[n] = res
+        pending = [n for n in pending if n not in out]
+        # widen a bracket that missed its rank: fall back towards the full range
+        for i, n in enumerate(names):
+            if n in pending:
+                brackets[n] = [(stats[f"lo{i}"], stats[f"hi{i}"]) for _ in probs[n]]
+    if pending:
+        raise RuntimeError("quantile bracket search did not converge")
+    return out
+
+
+def _read_ranks_many(df: DataFrame, specs: dict) -> dict:
+    """One pass: per column, counts below each bracket and of each distinct value inside."""
+    parts = []
+    for n, (col, _, _, brackets) in specs.items():
+        merged = _merge(brackets)
+        gap = sum(((col > F.lit(hi)).cast("int") for _, hi in merged), F.lit(0))
+        inside = None
+        for lo, hi in merged:
+            cond = col.between(F.lit(lo), F.lit(hi))
+            inside = cond if inside is None else (inside | cond)
+        parts.append(F.when(col.isNotNull(), F.struct(F.lit(n).alias("name"), gap.alias("gap"),
+                                                       F.when(inside, col).alias("value"))))
+    tagged = df.select(F.explode(F.array(*parts)).alias("t")).where(F.col("t").isNotNull()).select("t.*")
+    rows = tagged.groupBy("name", "gap", "value").count().collect()
+    result = {}
+    for n, (_, total, probs, _) in specs.items():
+        counted = [r for r in rows if r["name"] == n]
+        result[n] = _walk(counted, total, probs)
+    return result
+
+
+def _walk(counted, n: int, probs) -> list[float] | None:
     # order: the gap's outside values (value null) come before the bracket's values
-    counted.sort(key=lambda r: (r["gap"], r["value"] is not None, r["value"] or 0.0))
-    # cumulative positions of each distinct bracket value: [start, end)
+    counted = sorted(counted, key=lambda r: (r["gap"], r["value"] is not None, r["value"] or 0.0))
     runs: list[tuple[int, int, float]] = []
     pos = 0
     for r in counted:

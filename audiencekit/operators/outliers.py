@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencekit.config import OutlierPolicy
-from audiencekit.functions.quantiles import approx_quantiles, exact_quantiles
+from audiencekit.functions.quantiles import approx_quantiles, exact_quantiles, exact_quantiles_many
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +54,12 @@ def _round(x: float | None) -> float | None:
     return None if x is None or math.isnan(x) else float(round(x))
 
 
-def iqr_fence(matrix: DataFrame, column: str, k: float, *, approximate: bool = False) -> Fence:
+def iqr_fence(matrix: DataFrame, column: str, k: float, *, approximate: bool = False,
+              quartiles: tuple | None = None) -> Fence:
     """p25 - k IQR .. p75 + k IQR over every row, zeros included."""
-    if approximate:
+    if quartiles is not None:
+        p25, p75 = quartiles
+    elif approximate:
         p25, p75 = approx_quantiles(matrix, column, [0.25, 0.75], accuracy=10_000)
     else:
         p25, p75 = exact_quantiles(matrix, column, [0.25, 0.75])
@@ -100,13 +103,18 @@ def fences(matrix: DataFrame, policy: OutlierPolicy, *, approximate: bool = Fals
     out: list[Fence] = []
     spend: dict[str, Fence] = {}
     listed = list(policy.columns)
+    # all interquartile fences read their exact quartiles in the same two passes
+    iqr_cols = [c for c in listed if (policy.mode == "iqr" and (c.startswith("rto") or c.startswith("avg_daily_bill")))
+                or (policy.mode == "default" and c.startswith("trn_days"))]
+    quartiles = {} if approximate or not iqr_cols else {
+        c: tuple(q) for c, q in exact_quantiles_many(matrix, {c: (c, [0.25, 0.75]) for c in iqr_cols}).items()}
     # spend fences first, so daily-bill fences can pair with them in any listed order
     ordered = sorted(listed, key=lambda c: 0 if c.startswith("rto") else 1)
     for col in ordered:
         if col.startswith(TENURE_COLUMN):
             out.append(Fence(col, float(policy.min_enrollment), None))
         elif policy.mode == "iqr" and (col.startswith("rto") or col.startswith("avg_daily_bill")):
-            out.append(iqr_fence(matrix, col, 2.0, approximate=approximate))
+            out.append(iqr_fence(matrix, col, 2.0, approximate=approximate, quartiles=quartiles.get(col)))
         elif policy.mode == "default" and col.startswith("rto"):
             f = log_sigma_fence(matrix, col)
             spend[_suffix(col, "rto")] = f
@@ -117,7 +125,7 @@ def fences(matrix: DataFrame, policy: OutlierPolicy, *, approximate: bool = Fals
                 raise ValueError(f"{col} needs its spend column rto{key} among the fenced columns")
             out.append(daily_bill_fence(matrix, col, spend[key]))
         elif policy.mode == "default" and col.startswith("trn_days"):
-            out.append(iqr_fence(matrix, col, 1.5, approximate=approximate))
+            out.append(iqr_fence(matrix, col, 1.5, approximate=approximate, quartiles=quartiles.get(col)))
         else:
             log.info("no outlier rule for column %s in mode %s; skipped", col, policy.mode)
     order = {c: i for i, c in enumerate(listed)}

@@ -112,3 +112,15 @@ def test_default_mode_rules_and_errors(spark):
 def test_log_sigma_fence_needs_two_positive_values(spark):
     f = outliers.log_sigma_fence(_col(spark, [0, 0, 5]), "v")
     assert f.lower is None and f.upper is None
+
+
+def test_exact_quantiles_of_several_columns_in_one_pass(spark):
+    from audiencekit.functions.quantiles import exact_quantiles_many
+
+    rng = np.random.default_rng(5)
+    a = rng.integers(0, 40, 2000).astype(float)
+    b = np.concatenate([rng.normal(100, 30, 1500), np.full(500, np.nan)])
+    df = spark.createDataFrame([(float(x), None if np.isnan(y) else float(y)) for x, y in zip(a, b)], "a double, b double")
+    got = exact_quantiles_many(df, {"a": ("a", [0.25, 0.75]), "b": ("b", [0.1, 0.5])}, accuracy=40)
+    assert np.allclose(got["a"], np.percentile(a, [25, 75]))
+    assert np.allclose(got["b"], np.percentile(b[~np.isnan(b)], [10, 50]))
