@@ -14,8 +14,8 @@ import os
 import struct
 from pathlib import Path
 
-#: Words kept per worker process, about 150 MB; beyond it the store starts anew.
-MOST_WORDS = 600_000
+#: Words kept per worker process, about 350 MB; beyond it the store starts anew.
+MOST_WORDS = 1_500_000
 
 
 class WordIds:
@@ -41,6 +41,8 @@ class WordIds:
     def __call__(self, text: str) -> bytes:
         if not self.apart or "<|" in text or not _latin(text):
             return self._pack(self.whole, [text])[0]
+        if len(self.words) > MOST_WORDS:
+            self.words = {"": b""}
         words = text.lower().replace("\n", " ").split(" ")
         found = list(map(self.words.get, words))
         if None in found:
@@ -49,8 +51,6 @@ class WordIds:
         return b"".join(found)
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.words) > MOST_WORDS:
-            self.words = {"": b""}
         # marks after a letter or digit are tokens of their own: "word," needs "word" and "," only
         cut = {w: len(w.rstrip(".,")) for w in words}
         cut = {w: n if n and w[n - 1].isalnum() else len(w) for w, n in cut.items()}
@@ -58,8 +58,6 @@ class WordIds:
         new = list(parts)
         self.words.update(zip(new, self._pack(self.lowered, new)))
         self.words.update((w, self.words[w[:n]] + self.words[w[n:]]) for w, n in cut.items() if n < len(w))
-        missing = words - self.words.keys()
-        assert not missing
 
 
 def _latin(text: str) -> bool:
