@@ -21,6 +21,10 @@ from audiencekit.llm.sampling import labelled_sample
 from audiencekit.llm.staging import kept
 
 
+#: Chi-squared statistic that hardly any of a million unrelated words reaches.
+CHANCE = 30.0
+
+
 def _array(values) -> Column:
     return F.array(*[_array(v) if isinstance(v, (list, tuple, np.ndarray)) else F.lit(v if isinstance(v, str) else float(v)) for v in values])
 
@@ -52,7 +56,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...], *,
                 n_words: int = 128) -> DomainModel:
     """Learn from about ``most_rows`` documents that ``labels`` (``doc_id``, ``domain``) puts in one of ``domains``.
 
-    The features are the ``n_words`` words whose presence differs most between domains.
+    The features are up to ``n_words`` words whose presence differs most between domains, and by more
+    than ``CHANCE`` lets rare words do.
     """
     index = F.array_position(_array(domains), F.col("domain")) - 1
     sample = labelled_sample(docs, labels.where(F.col("domain").isin(*domains)), "domain", most_rows)
@@ -65,7 +70,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...], *,
     counts = sample.select("label", F.explode("words").alias("word")).groupBy("word").agg(
         F.count("*").alias("n"), *[F.count_if(F.col("label") == k).alias(f"n{k}") for k in sizes])
     differs = sum((F.col(f"n{k}") - F.col("n") * (m / n)) ** 2 / (F.col("n") * (m / n)) for k, m in sizes.items())
-    top = counts.where(F.col("n") >= min(10, max(1, n // 20))).orderBy(F.desc(differs), "word").limit(n_words)
+    top = counts.where((F.col("n") >= min(10, max(1, n // 20))) & (differs > CHANCE)).orderBy(F.desc(differs), "word").limit(n_words)
     words = [r.word for r in top.select("word").collect()]
     if not words:
         return DomainModel(domains, prior, {})

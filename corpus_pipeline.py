@@ -20,7 +20,8 @@ from audiencekit.llm.staging import kept
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, learned from the labels, finds good at least as likely as not."""
     model = fit_quality_model(docs, read(spark, sf_dir, "labels"))
-    return score_quality(docs, model).where("quality_score >= 0.5").select(*docs.columns)
+    # written first: a filter on the score itself would repeat the statistics for each of its rules
+    return kept(score_quality(docs, model), "scored").where("quality_score >= 0.5").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the target shares of clean and toxic text ask for."""
     mixed = mix_documents(docs, domain_labels(read(spark, sf_dir, "labels")), TARGETS)
-    return repeat_by_rate(mixed).select(*docs.columns)
+    return repeat_by_rate(kept(mixed, "rates")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
