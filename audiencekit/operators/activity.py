@@ -57,7 +57,8 @@ def daily_activity(facts: DataFrame, *, grain: str = "lines",
 
     ``grain='lines'`` sums line amounts and counts lines with a product;
     ``grain='receipts'`` takes each receipt's total once (exact repeats of a
-    header collapse) and has no line count.
+    header collapse) and has no line count.  Spend keeps the amounts' decimal type, so that a
+    total of exactly 0 stays 0 when days are added up.
     """
     keys = [k for k in keys if k in facts.columns]
     if grain == "lines":
@@ -69,7 +70,7 @@ def daily_activity(facts: DataFrame, *, grain: str = "lines",
     else:
         raise ValueError(f"unknown grain {grain!r}")
     return per_receipt.groupBy(*keys, "day").agg(
-        F.sum("amount").cast("double").alias("rto"),
+        F.sum("amount").alias("rto"),
         F.count("receipt_id").cast("long").alias("trn_cnt"),
         F.sum("lines").cast("long").alias("prd_cnt"))
 

@@ -23,24 +23,13 @@ PRODUCT_ATTRIBUTES = ("category_l0", "category_l1", "category_l2", "manufacturer
                       "sub_brand", "price_tier")
 
 
-_checked_sizes: dict[int, int] = {}
-
-
-def checked_rows(df: DataFrame) -> int:
-    """Row count of a (dimension) plan, counted once per distinct plan in this process."""
-    key = df.semanticHash()
-    if key not in _checked_sizes:
-        _checked_sizes[key] = df.count()
-    return _checked_sizes[key]
-
-
 def dimension(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """Mark a dimension table for broadcast when its checked size allows it.
 
     Above the bound the join is left to the planner (sort-merge, or an
     adaptive broadcast if the filtered side turns out small at run time).
     """
-    return F.broadcast(df) if checked_rows(df) <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 POPULATION_BROADCAST_ROWS = 2_000_000
@@ -57,7 +46,7 @@ def restrict_to_ids(df: DataFrame, population: DataFrame, column: str = "custome
     customer is never gathered in one task.
     """
     ids = distinct_ids(population, column)
-    if checked_rows(ids) <= POPULATION_BROADCAST_ROWS:
+    if ids.count() <= POPULATION_BROADCAST_ROWS:
         return df.join(F.broadcast(ids), on=column, how="left_semi")
     return df.join(ids, on=column, how="inner")
 
@@ -72,8 +61,12 @@ def valid_sales(lines: DataFrame, period: Period | None = None) -> DataFrame:
 
 
 def restrict_to_audience(facts: DataFrame, audience: DataFrame) -> DataFrame:
-    """Rows whose customer is in the audience, each once however often it is listed."""
-    return facts.join(distinct_ids(audience), on="customer_id", how="left_semi")
+    """Rows whose customer is in the audience, each once however often it is listed.
+
+    A semi join never multiplies rows, so the audience needs no distinct first; an aggregation
+    there would keep Spark from splitting the partition of a customer with very many rows.
+    """
+    return facts.join(audience.select("customer_id"), on="customer_id", how="left_semi")
 
 
 def category_ancestors(products: DataFrame, categories: Iterable[str], *, level: int,
@@ -86,22 +79,13 @@ def category_ancestors(products: DataFrame, categories: Iterable[str], *, level:
                     .distinct())
 
 
-_ancestor_cache: dict[tuple, list[str]] = {}
-
-
 def ancestor_names(products: DataFrame, campaign: Campaign, level: int) -> list[str]:
-    """The ancestor names as a list; bounded by the size of the category tree.
-
-    Looked up once per product table, category set and level in this process.
-    """
+    """The ancestor names as a list; bounded by the size of the category tree."""
     if level == campaign.category_level:
         return list(campaign.categories)
-    key = (products.semanticHash(), campaign.category_level, campaign.categories, level)
-    if key not in _ancestor_cache:
-        rows = category_ancestors(products, campaign.categories, level=level,
-                                  from_level=campaign.category_level).collect()
-        _ancestor_cache[key] = sorted(r["category_name"] for r in rows)
-    return list(_ancestor_cache[key])
+    rows = category_ancestors(products, campaign.categories, level=level,
+                              from_level=campaign.category_level).collect()
+    return sorted(r["category_name"] for r in rows)
 
 
 def _product_columns(products: DataFrame) -> list[str]:

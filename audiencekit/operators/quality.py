@@ -26,7 +26,7 @@ def reconcile_receipt_totals(receipts: DataFrame, lines: DataFrame) -> DataFrame
     joined = headers.join(sums, on="receipt_id", how="full_outer")
     status = (F.when(F.col("__header").isNull(), "no_header")
                .when(F.col("line_count").isNull(), "no_lines")
-               .when(~F.col("header_amount").eqNullSafe(F.col("line_amount")), "mismatch"))
+               .when(F.col("header_amount").isNull() | ~F.col("header_amount").eqNullSafe(F.col("line_amount")), "mismatch"))
     return (joined.withColumn("status", status).where(F.col("status").isNotNull())
                   .select("receipt_id", F.col("header_amount").cast("decimal(18,2)").alias("header_amount"),
                           "line_amount", F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),

@@ -221,7 +221,8 @@ def daily_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per audience customer and day: spend, distinct receipts and lines of valid sales."""
     t = load_tables(spark, tables_dir)
     daily = activity.daily_activity(_audience_lines(t, S.LONG_WINDOW), grain="lines", keys=["customer_id"])
-    return extract.restrict_to_ids(daily, t.audience).select("customer_id", "day", "rto", "trn_cnt", "prd_cnt")
+    return extract.restrict_to_ids(daily, t.audience).select(
+        "customer_id", "day", F.col("rto").cast("double").alias("rto"), "trn_cnt", "prd_cnt")
 
 
 def purchase_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,13 +13,15 @@ from audiencekit.sources.versioned import VersionedStore, new_version
 
 def train_and_score(spark: SparkSession, tables: RetailTables, params: RunParams, store_root: str, *,
                     mode: str = "both", version: str | None = None, model_version: str | None = None,
-                    table: str | None = None) -> DataFrame | None:
+                    table: str | None = None, audience: DataFrame | None = None) -> DataFrame | None:
     """Run training, scoring or both; returns the published scores when scoring ran.
 
     Training saves labels, features, region codes and models under one new
     version; scoring loads the named or latest complete model version.  Giving
     the same ``version`` again after a stop replaces that version's outputs,
     so the final published table is the same as an uninterrupted run's.
+    ``audience`` (``customer_id``, may repeat) chooses whom to score; by
+    default the table ``audience``.
     """
     if mode not in ("train", "score", "both"):
         raise ValueError(f"unknown run mode {mode!r}")
@@ -32,4 +34,5 @@ def train_and_score(spark: SparkSession, tables: RetailTables, params: RunParams
     if mode == "train":
         return None
     models = load_models(spark, store, params.campaigns, model_version)
-    return score_and_publish(spark, tables, params, models, store, version=version, table=table)
+    return score_and_publish(spark, tables, params, models, store, version=version, table=table,
+                             audience=audience)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from audiencekit.config import RunParams
 from audiencekit.operators import outliers
@@ -15,8 +16,6 @@ from audiencekit.sources.publish import publish_scores
 from audiencekit.sources.tables import RetailTables
 from audiencekit.sources.versioned import VersionedStore
 
-log = logging.getLogger(__name__)
-
 
 def prepare_scoring(tables: RetailTables, params: RunParams, models: dict[str, CampaignModel],
                     audience: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -55,13 +54,19 @@ def score_campaigns(spark: SparkSession, matrices: dict[str, DataFrame], params:
     return out, {c.key: funnels[c.key] for c in params.campaigns}
 
 
+def funnel_table(funnels: dict[str, DataFrame]) -> DataFrame:
+    """One row per campaign: customers before the outlier rules, dropped by each kind, and left."""
+    return reduce(DataFrame.unionByName, [f.select(F.lit(key).alias("campaign"), "*") for key, f in funnels.items()])
+
+
 def score_and_publish(spark: SparkSession, tables: RetailTables, params: RunParams,
                       models: dict[str, CampaignModel], store: VersionedStore, *,
-                      version: str | None = None, table: str | None = None) -> DataFrame:
-    matrices = prepare_scoring(tables, params, models)
+                      version: str | None = None, table: str | None = None,
+                      audience: DataFrame | None = None) -> DataFrame:
+    """Score ``audience`` (by default the table of that name), save the funnels and publish the scores."""
+    matrices = prepare_scoring(tables, params, models, audience)
     scores, funnels = score_campaigns(spark, matrices, params, models)
-    for key, funnel in funnels.items():
-        log.info("outlier funnel %s: %s", key, funnel.first().asDict())
+    store.save("outlier_funnels", funnel_table(funnels), version)
     return publish_scores(scores, store, version=version, table=table)
 
 
@@ -72,9 +77,6 @@ def top_per_campaign(scores: DataFrame, k: int, *, by=("cat_name", "brand_name")
     The rank filter lets Spark keep only each task's top k per campaign
     before the shuffle, so a campaign's whole audience never meets in one task.
     """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
     w = Window.partitionBy(*by).orderBy(F.desc(score), F.asc("customer_id"))
     return (scores.withColumn("rank", F.row_number().over(w))
                   .where(F.col("rank") <= k)

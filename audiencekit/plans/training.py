@@ -131,10 +131,6 @@ def score_table(scores: DataFrame, campaign: Campaign, calc_dt, description: str
         F.lit(campaign.cat_name).alias("cat_name"), F.lit(campaign.brand_name).alias("brand_name"))
 
 
-def model_path(store: VersionedStore, campaign: Campaign, version: str) -> str:
-    return store.path(f"models/{slug(campaign.key)}", version)
-
-
 def train_campaigns(data: TrainingData, params: RunParams, store: VersionedStore
                     ) -> tuple[dict[str, CampaignModel], DataFrame]:
     """Fit, calibrate and save one model per campaign; score the training population."""
@@ -145,8 +141,10 @@ def train_campaigns(data: TrainingData, params: RunParams, store: VersionedStore
         training = data.training_set(c)
         model, _ = train_campaign_model(training, c, params.model, region_codes=data.region_codes[key],
                                         segment_fills=data.segment_fills[key])
-        model.save(model_path(store, c, data.version))
-        store.commit(f"models/{slug(c.key)}", data.version)
+        name = f"models/{slug(c.key)}"
+        path = store.new_path(name, data.version)
+        model.save(path)
+        store.commit(name, data.version, path)
         models[c.key] = model
         tables.append(score_table(model.score(data.matrices[key].join(
             training.select("customer_id"), on="customer_id", how="left_semi")),
@@ -164,8 +162,6 @@ def load_models(spark: SparkSession, store: VersionedStore, campaigns, version:
     for c in campaigns:
         name = f"models/{slug(c.key)}"
         v = version or store.latest(name)
-        if v not in store.versions(name):
-            raise FileNotFoundError(f"no complete model version {v} for campaign {c.key}")
         out[c.key] = CampaignModel.load(spark, store.path(name, v))
     return out
 

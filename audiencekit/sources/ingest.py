@@ -68,8 +68,9 @@ def ingest_receipt_lines(spark: SparkSession, paths, clean_path: str, quarantine
     (tagged.where(F.col("reason") == "ok").drop("reason").sortWithinPartitions("day")
            .write.mode("overwrite").partitionBy("day").parquet(clean_path))
     tagged.where(F.col("reason") != "ok").write.mode("overwrite").parquet(quarantine_path)
-    clean = spark.read.parquet(clean_path).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
-    bad = spark.read.parquet(quarantine_path).groupBy("day", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    # declared again, since an output without rows has no file to take a schema from
+    clean = spark.read.schema(tagged.drop("reason").schema).parquet(clean_path).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+    bad = spark.read.schema(tagged.schema).parquet(quarantine_path).groupBy("day", "reason").agg(F.count(F.lit(1)).alias("rows"))
     return (clean.select("day", F.lit("ok").alias("reason"), "rows").unionByName(bad)
                  .select("day", "reason", F.col("rows").cast("long").alias("rows")))
 

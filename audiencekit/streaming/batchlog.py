@@ -9,9 +9,12 @@ twice.  Readers merge the batches (sums of deltas, or latest row per key).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audiencekit.sources.versioned import path_is_missing
+
 
 class BatchLog:
     def __init__(self, root: str):
@@ -27,8 +30,10 @@ class BatchLog:
         """All written batches (optionally only those before a batch id); None when empty."""
         try:
             df = spark.read.option("basePath", self.root).parquet(f"{self.root}/batch_id=*")
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if path_is_missing(error):
+                return None
+            raise
         if before is not None:
             df = df.where(F.col("batch_id") < F.lit(int(before)))
         return df

@@ -26,7 +26,7 @@ def test_versioned_store_loads_only_complete_versions(spark):
     df = spark.range(5).withColumnRenamed("id", "customer_id")
     v1 = store.save("customers", df, "v1")
     # an interrupted save: data written, never committed
-    df.write.parquet(store.path("customers", "v9"))
+    df.write.parquet(store.new_path("customers", "v9"))
     assert store.latest("customers") == v1
     store.save("customers", df, "v1")     # a rerun of the same version replaces it
     assert store.load("customers").count() == 5
