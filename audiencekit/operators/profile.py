@@ -75,6 +75,22 @@ def segment_fill_values(pivot: DataFrame, columns: Sequence[str]) -> dict[str, i
     return {c: row[c] for c in columns}
 
 
+def segment_history(assignments: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per customer, format and unbroken period in one cluster; ``valid_to`` is null for the current one.
+
+    ``assignments`` has external_id, store_format, cluster and assigned_on.  Of several clusters on
+    one day the highest counts; rows without a cluster or day are ignored.  Customers that share an
+    external id each get its history.
+    """
+    days = (assignments.where("cluster IS NOT NULL AND assigned_on IS NOT NULL")
+                       .join(customers.select("customer_id", "external_id"), on="external_id")
+                       .groupBy("customer_id", "store_format", "assigned_on").agg(F.max("cluster").alias("cluster")))
+    w = Window.partitionBy("customer_id", "store_format").orderBy("assigned_on")
+    starts = days.withColumn("_before", F.lag("cluster").over(w)).where(~F.col("_before").eqNullSafe(F.col("cluster")))
+    return starts.select("customer_id", "store_format", "cluster", F.col("assigned_on").alias("valid_from"),
+                         F.lead("assigned_on").over(w).alias("valid_to"))
+
+
 def fill_unknown_segment(pivot: DataFrame, fills: dict[str, int | None] | None = None,
                          columns: Sequence[str] | None = None) -> tuple[DataFrame, dict[str, int | None]]:
     """Replace nulls by the column's fill value; returns the frame and the fills used.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from audiencekit.sources.publish import publish_scores
 from audiencekit.sources.versioned import VersionedStore
 from audiencekit.operators.prepare import conform_types, deduplicate_rows, drop_negative_rows
 from audiencekit.plans import standard as S
-from audiencekit.sources.tables import load_tables, read_source
+from audiencekit.sources.tables import load_tables, read_source, read_table
 
 
 # ---------------------------------------------------------------- extraction
@@ -336,6 +337,12 @@ def segment_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.segment_pivot(t.segments, t.customers, t.audience, S.SEGMENT_FORMATS)
 
 
+def segment_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's clusters per store format over time, to know the one current on any day."""
+    return profile.segment_history(read_table(spark, tables_dir, "segment_assignments"),
+                                   read_table(spark, tables_dir, "customers"))
+
+
 def fill_unknown_segment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment clusters with each missing value set to its column's maximum + 1."""
     pivot = segment_pivot_job(spark, tables_dir)
@@ -380,8 +387,18 @@ def tenure_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.where(F.col("enrollment_days") >= S.OUTLIERS.min_enrollment).select("customer_id", "enrollment_days")
 
 
+FENCED = ("enrollment_days", "rto_1m", "avg_daily_bill_1m", "trn_days_1m")
+
+
+def fence_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audience matrix's fenced columns, written once: quantiles and counts read them several times."""
+    path = scratch_path(spark, "fence-inputs")
+    audience_matrix(spark, tables_dir).select("customer_id", *FENCED).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _fence_job(spark, tables_dir, make):
-    m = audience_matrix(spark, tables_dir).cache()
+    m = fence_inputs(spark, tables_dir)
     return outliers.fence_report(m, make(m))
 
 
@@ -416,14 +433,14 @@ def visit_days_fence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def remove_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audience matrix rows passing tenure and the IQR fences of rto_1m and avg_daily_bill_1m."""
-    m = audience_matrix(spark, tables_dir).cache()
+    m = fence_inputs(spark, tables_dir)
     return outliers.remove_outliers(m, S.OUTLIERS).select(
         "customer_id", "enrollment_days", "rto_1m", "avg_daily_bill_1m")
 
 
 def outlier_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audience rows before filtering, dropped by tenure, dropped by fences and remaining."""
-    m = audience_matrix(spark, tables_dir).cache()
+    m = fence_inputs(spark, tables_dir)
     return outliers.outlier_funnel(m, S.OUTLIERS)
 
 
@@ -435,6 +452,14 @@ def run_store(spark: SparkSession, tables_dir: str, params=S.STANDARD_RUN, purpo
     return VersionedStore(spark, f"{checkpoint_dir(spark)}/audiencekit-runs/{fingerprint}")
 
 
+def fitted_run(spark: SparkSession, tables_dir: str, params=S.STANDARD_RUN, purpose: str = "standard"):
+    """Training data and models fitted on these inputs now, whatever earlier runs have stored."""
+    store = run_store(spark, tables_dir, params, purpose)
+    data = training.prepare_training(spark, load_tables(spark, tables_dir), params, store)
+    models, _ = training.train_campaigns(data, params, store)
+    return data, models
+
+
 def trained_run(spark: SparkSession, tables_dir: str, params=S.STANDARD_RUN, purpose: str = "standard"):
     """Models of the latest complete training run over these inputs; trains one when there is none."""
     t = load_tables(spark, tables_dir)
@@ -444,8 +469,7 @@ def trained_run(spark: SparkSession, tables_dir: str, params=S.STANDARD_RUN, pur
         version = store.latest(f"models/{training.slug(params.campaigns[0].key)}")
         data = training.load_training(spark, store, params, version, models)
     except FileNotFoundError:
-        data = training.prepare_training(spark, t, params, store)
-        models, _ = training.train_campaigns(data, params, store)
+        data, models = fitted_run(spark, tables_dir, params, purpose)
     return t, store, data, models
 
 
@@ -499,18 +523,19 @@ def _holdout_scores(data, model, campaign) -> DataFrame:
 
 def fit_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign A's boosted trees fitted on the 80% part; scores of the held-out 20%."""
-    _, data, model = _campaign_a(spark, tables_dir)
-    return _holdout_scores(data, model, S.CAMPAIGN_A)
+    data, models = fitted_run(spark, tables_dir, replace(S.STANDARD_RUN, campaigns=(S.CAMPAIGN_A,)))
+    return _holdout_scores(data, models[S.CAMPAIGN_A.key], S.CAMPAIGN_A)
 
 
 def holdout_evaluation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out AUC and class counts of each campaign model."""
-    _, _, data, models = trained_run(spark, tables_dir)
+    data, models = fitted_run(spark, tables_dir)
     rows = []
     for c in S.STANDARD_RUN.campaigns:
         h = _holdout_scores(data, models[c.key], c).cache()
         counts = h.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("target") == 1).alias("p")).first()
         rows.append((c.key, int(counts["n"]), int(counts["p"]), float(evaluate.auc(h))))
+        h.unpersist()
     return spark.createDataFrame(rows, "campaign string, holdout_rows bigint, holdout_positives bigint, auc double")
 
 
@@ -544,6 +569,11 @@ def _training_set_a(spark, tables_dir) -> DataFrame:
     return prepare.training_set(labelled, training_matrix(spark, tables_dir, S.CAMPAIGN_A))
 
 
+def training_set_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign A's labelled customers with their target and features, as the model is fitted on them."""
+    return _training_set_a(spark, tables_dir)
+
+
 def undersample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign A's training set with the majority class sampled down to the minority size."""
     ts = _training_set_a(spark, tables_dir).select("customer_id", "target")
