@@ -7,16 +7,17 @@ squares between the expected token totals and the targets.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audiencekit.llm.quality_rules import words_of
 from audiencekit.llm.sampling import labelled_sample
 from audiencekit.llm.staging import kept
 
@@ -29,27 +30,74 @@ def _array(values) -> Column:
     return F.array(*[_array(v) if isinstance(v, (list, tuple, np.ndarray)) else F.lit(v if isinstance(v, str) else float(v)) for v in values])
 
 
+def _words(text: bytes) -> list[bytes]:
+    """Runs of anything but ASCII white space, A-Z lower-cased."""
+    return text.lower().split()
+
+
+def _utf8(text: str = "text") -> Column:
+    return F.coalesce(F.col(text), F.lit("")).cast("binary")
+
+
 @dataclass(frozen=True)
 class DomainModel:
-    """Log-linear model over telling words: a text's words add their weights for each domain."""
+    """Log-linear model over telling words: those that a text holds add their weights for each domain."""
     domains: tuple[str, ...]
     base: tuple[float, ...]
     words: dict[str, tuple[float, ...]]
 
     def with_posterior(self, docs: DataFrame) -> DataFrame:
-        """Add ``posterior``, the probability of each of ``domains``, from the lower-cased ``_words``."""
-        if not self.words:
-            e = np.exp(self.base)
-            return docs.withColumn("posterior", _array(e / e.sum()))
-        known = F.map_from_arrays(_array(self.words), _array(self.words.values()))
-        found = F.transform(F.array_intersect("_words", _array(self.words)), lambda w: F.element_at(known, w))
-        # far from 0 the result is 0 or 1 anyway, and exp stays finite
-        odds = [F.exp(F.greatest(F.lit(-50.0), F.least(F.lit(50.0), F.aggregate(
-            "_found", F.lit(b), lambda s, x: s + F.get(x, F.lit(k)))))) for k, b in enumerate(self.base)]
-        total = sum(F.get("_odds", F.lit(k)) for k in range(len(self.base)))
-        return (docs.withColumn("_found", found).withColumn("_odds", F.array(*odds)).withColumn("_total", total)
-                .withColumn("posterior", F.array(*[F.get("_odds", F.lit(k)) / F.col("_total") for k in range(len(self.base))]))
-                .drop("_found", "_odds", "_total"))
+        """Add ``tokens``, the number of words, and ``posterior``, the probability of each of ``domains``.
+
+        Probabilities have four decimals, so that many texts share theirs.
+        """
+        at = {w.encode(): i for i, w in enumerate(self.words)}
+        base = np.array(self.base)
+        weights = np.array(list(self.words.values())).reshape(-1, len(base))
+
+        def read(texts: pa.Array) -> pa.Array:
+            sizes, odds = np.zeros(len(texts), np.int64), np.tile(base, (len(texts), 1))
+            for i, text in enumerate(texts):
+                words = _words(text.as_py())
+                sizes[i] = len(words)
+                if found := at.keys() & words:
+                    odds[i] += weights[sorted(map(at.get, found))].sum(0)
+            p = np.exp(odds - odds.max(1, keepdims=True, initial=-np.inf))
+            p = np.round(p / p.sum(1, keepdims=True), 4)
+            ends = pa.array(np.arange(len(texts) + 1) * len(base), pa.int32())
+            return pa.StructArray.from_arrays([pa.array(sizes), pa.ListArray.from_arrays(ends, pa.array(p.ravel()))], ["tokens", "posterior"])
+
+        found = F.arrow_udf(read, "tokens long, posterior array<double>")(_utf8())
+        return docs.withColumn("_found", found).withColumns({k: F.col(f"_found.{k}") for k in ("tokens", "posterior")}).drop("_found")
+
+
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """``word``, ``label`` and ``n``, the texts of that label with the word."""
+
+    def count(batches):
+        for b in batches:
+            found: dict[int, Counter] = {}
+            for label, text in zip(b["label"].to_pylist(), b["text"]):
+                found.setdefault(label, Counter()).update(set(_words(text.as_py())))
+            for label, n in found.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(n, pa.binary()), pa.array([label] * len(n), pa.int32()), pa.array(n.values(), pa.int64())], ["word", "label", "n"])
+
+    parts = sample.select("label", _utf8().alias("text")).mapInArrow(count, "word binary, label int, n long")
+    return parts.groupBy("word", "label").agg(F.sum("n").alias("n"))
+
+
+def _presence(words: list[str]) -> Column:
+    """1.0 or 0.0 for each of ``words``, whether ``text`` holds it."""
+    at = {w.encode(): i for i, w in enumerate(words)}
+
+    def read(texts: pa.Array) -> pa.Array:
+        held = np.zeros((len(texts), len(at)))
+        for i, text in enumerate(texts):
+            held[i, [at[w] for w in at.keys() & _words(text.as_py())]] = 1.0
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * len(at), pa.int32()), pa.array(held.ravel()))
+
+    return F.arrow_udf(read, "array<double>")(_utf8())
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...], *, most_rows: int = 20_000,
@@ -61,22 +109,22 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...], *,
     """
     index = F.array_position(_array(domains), F.col("domain")) - 1
     sample = labelled_sample(docs, labels.where(F.col("domain").isin(*domains)), "domain", most_rows)
-    sample = kept(sample.select(index.cast("double").alias("label"), F.array_distinct(words_of(F.lower("text"))).alias("words")), "domain-sample")
-    sizes = {int(r.label): r.n for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    sample = sample.select(index.cast("int").alias("label"), "text")
+    sizes = {r.label: r.n for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     n = sum(sizes.values())
     prior = tuple(float(np.log((sizes.get(k, 0) + 0.5) / (n + 1))) for k in range(len(domains)))
     if len(sizes) < 2:
         return DomainModel(domains, prior, {})
-    counts = sample.select("label", F.explode("words").alias("word")).groupBy("word").agg(
-        F.count("*").alias("n"), *[F.count_if(F.col("label") == k).alias(f"n{k}") for k in sizes])
+    counts = _word_counts(sample).groupBy("word").agg(
+        F.sum("n").alias("n"), *[F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in sizes])
     differs = sum((F.col(f"n{k}") - F.col("n") * (m / n)) ** 2 / (F.col("n") * (m / n)) for k, m in sizes.items())
     top = counts.where((F.col("n") >= min(10, max(1, n // 20))) & (differs > CHANCE)).orderBy(F.desc(differs), "word").limit(n_words)
-    words = [r.word for r in top.select("word").collect()]
+    words = [bytes(r.word).decode() for r in top.select("word").collect()]
     if not words:
         return DomainModel(domains, prior, {})
-    held = F.transform(_array(words), lambda w: F.array_contains("words", w).cast("double"))
+    held = kept(sample.select(F.col("label").cast("double").alias("label"), _presence(words).alias("held")), "domain-sample")
     fit = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60, standardization=False).fit(
-        sample.select("label", array_to_vector(held).alias("features")).coalesce(8))
+        held.select("label", array_to_vector("held").alias("features")).coalesce(8))
     weights, base = np.zeros((len(domains), len(words))), np.full(len(domains), -30.0)
     m = fit.numClasses
     weights[:m], base[:m] = fit.coefficientMatrix.toArray(), fit.interceptVector.toArray()
@@ -96,7 +144,8 @@ def rate(steps: list[np.ndarray], most_copies: float) -> Column:
 def fit_rates(members: DataFrame, targets: np.ndarray, *, most_copies: float = 4.0, rounds: int = 20, close: float = 2e-3) -> list[np.ndarray]:
     """Projected gradient steps from rate 1 towards ``targets``.
 
-    ``members`` has ``tokens`` and ``posterior``.  The largest target's domain sets the scale: the
+    ``members`` has ``tokens`` and ``posterior``; rows may stand for many documents with the same
+    posterior, since the rate depends on nothing else.  The largest target's domain sets the scale: the
     texts that clearly belong to it stay as they are.  It ends when the totals are ``close`` to the
     targets or stop moving.  A round sums the expected totals over all documents; only
     these, one number per domain, reach the driver, and rates are derived from the steps anew.
@@ -126,7 +175,7 @@ def fit_rates(members: DataFrame, targets: np.ndarray, *, most_copies: float = 4
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], *, most_copies: float = 4.0,
-                  whole: float = 0.1) -> DataFrame:
+                  whole: float = 0.1, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``tokens``, ``posterior`` (per domain), ``rate`` and ``copies``.
 
     ``targets`` gives each domain's share of all tokens; ``labels`` (``doc_id``, ``domain``) shows
@@ -134,13 +183,16 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, floa
     down by a hash of the id, so that the totals hold on average; rates within ``whole`` of 1 mean
     one copy.  Null and empty texts have no tokens and get the rate of texts without telling words.
     Repeated rows get the same rate.  Columns of ``docs`` named like a new one are replaced.
+
+    Texts are read once, and the result is stored before the rates are fitted; without ``keep_text``
+    it lacks the texts.
     """
     docs = docs.drop("tokens", "posterior", "rate", "copies")
     shares = np.array(list(targets.values()), float)
-    model = fit_domains(docs, labels, tuple(targets))
-    words = words_of(F.lower(F.coalesce("text", F.lit(""))))
-    read = model.with_posterior(docs.withColumn("_words", words)).withColumn("tokens", F.size("_words").cast("long")).drop("_words")
-    steps = fit_rates(kept(read.select("tokens", "posterior"), "domain-members"), shares / shares.sum(), most_copies=most_copies)
+    read = fit_domains(docs, labels, tuple(targets)).with_posterior(docs)
+    read = kept(read if keep_text else read.drop("text"), "domain-members")
+    alike = kept(read.groupBy("posterior").agg(F.sum("tokens").alias("tokens")), "domain-totals")
+    steps = fit_rates(alike, shares / shares.sum(), most_copies=most_copies)
     r = F.col("rate")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1e6
     copies = F.when(F.abs(r - 1) <= whole, 1).otherwise(F.floor(r + chance))

@@ -79,7 +79,7 @@ def token_block_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document should occur for the target shares of clean, toxic and junk text."""
     labels = domain_labels(read(spark, tables_dir, "labels"))
-    mixed = mix_documents(read(spark, tables_dir, "documents").select("doc_id", "text"), labels, TARGETS).drop("text")
+    mixed = mix_documents(read(spark, tables_dir, "documents").select("doc_id", "text"), labels, TARGETS, keep_text=False)
     return mixed.select("*", *[F.get("posterior", F.lit(i)).alias(f"p_{k}") for i, k in enumerate(TARGETS)]).drop("posterior")
 
 
