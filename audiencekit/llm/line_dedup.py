@@ -40,7 +40,9 @@ def drop_shared_lines(docs: DataFrame, *, min_chars: int = 10, min_docs: int = 2
     shared = hashed.groupBy("h1", "h2").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"),
                                             *_doc_count(min_docs))
     shared = shared.where("keeper < last" if min_docs <= 2 else F.col("n_docs") >= min_docs)
-    gone = (hashed.join(shared.select("h1", "h2", "keeper"), ["h1", "h2"]).where("doc_id > keeper")
+    # stored, as Spark can't split the join for a frequent line while an aggregation is part of it
+    shared = kept(shared.select("h1", "h2", "keeper"), "shared-lines")
+    gone = (hashed.join(shared, ["h1", "h2"]).where("doc_id > keeper")
             .groupBy("doc_id").agg(F.collect_set("at").alias("gone")))
     # a column of its own, so that the text is split once and not for each line
     out = rows.join(gone, "doc_id", "left").withColumn("_lines", F.split("text", "\n"))
