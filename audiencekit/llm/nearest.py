@@ -1,4 +1,4 @@
-"""Nearest neighbours by multi-index hashing of learned binary codes, reranked on the vectors."""
+"""Nearest neighbours by learned binary codes, indexed by substring, and reranked on the vectors."""
 
 from __future__ import annotations
 
@@ -35,28 +35,20 @@ def code(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
 class MultiIndex:
     """For each substring the codes that have a given value there.
 
-    Codes at most ``radius`` bits apart differ by at most ``radius // m`` bits in one of the m
-    substrings, so looking up all close values of every substring finds them all.
+    A query is compared once with each value of a substring, not with each code.
     """
 
     def __init__(self, codes: np.ndarray):
         self.codes = codes
         self.buckets = [np.unique(c, return_inverse=True) for c in codes.T]
 
-    def within(self, queries: np.ndarray, radius: int, least: int) -> np.ndarray:
-        """(queries, codes) flags of all codes within ``radius``, or as far as ``least`` codes need."""
-        found = np.zeros((len(queries), len(self.codes)), bool)
-        apart = np.zeros(found.shape, np.uint16)
-        reach, rest = divmod(radius, self.codes.shape[1])
+    def closest(self, queries: np.ndarray, n: int) -> np.ndarray:
+        """(queries, codes) flags of each query's ``n`` closest codes and all that are as close as the last."""
+        apart = np.zeros((len(queries), len(self.codes)), np.uint16)
         for k, (values, inverse) in enumerate(self.buckets):
-            gap = np.bitwise_count(queries[:, k, None] ^ values)  # per query and bucket
-            found |= (gap <= (reach if k <= rest else reach - 1))[:, inverse]
-            apart += gap[:, inverse]
-        found &= apart <= radius
-        for q in np.flatnonzero(found.sum(1) < least):
-            k = min(least, len(self.codes)) - 1
-            found[q] = apart[q] <= np.partition(apart[q], k)[k]
-        return found
+            apart += np.bitwise_count(queries[:, k, None] ^ values)[:, inverse]
+        last = min(n, len(self.codes)) - 1
+        return apart <= np.partition(apart, last, axis=1)[:, last, None]
 
 
 def usable(v: Column) -> Column:
@@ -66,7 +58,7 @@ def usable(v: Column) -> Column:
 
 
 def nearest_vectors(vectors: DataFrame, queries: Column, *, k: int = 20, n_codes: int = 4, expect: int = 800,
-                    sample_rows: int = 4096, block_rows: int = 8192) -> DataFrame:
+                    share: float = 0.03, sample_rows: int = 4096, block_rows: int = 8192) -> DataFrame:
     """The ``k`` rows with the largest inner product for each row where ``queries`` holds.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` in double precision; ties go to
@@ -74,10 +66,11 @@ def nearest_vectors(vectors: DataFrame, queries: Column, *, k: int = 20, n_codes
     and null ids take no part; an id that repeats counts once, with its largest vector.  All vectors
     must have the same dimension.
 
-    The codes' rotations and the search radius are learned on at most ``sample_rows`` rows; all rows
-    are indexed.  The radius is such that a query finds about ``expect`` codes in the whole table,
-    so small tables are searched completely.  Rows and queries are dealt into blocks, and each task
-    searches one block of rows for one block of queries.
+    The codes' rotations are learned on at most ``sample_rows`` rows; all rows are indexed.  Rows and
+    queries are dealt into blocks, and each task searches one block of rows for one block of queries.
+    Each query has a radius of its own in each block, which takes in a ``share`` of the block's codes:
+    so groups of near copies don't narrow the search for others, and it widens with the table.  In
+    small tables the share is higher, for ``expect`` codes in all; the smallest are searched completely.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"), queries.alias("asks"))
@@ -90,9 +83,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, *, k: int = 20, n_codes
     some = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(n)) < sample_rows).limit(2 * sample_rows)
     sample = np.array([r.v for r in some.select("v").collect()] or [rows.select("v").first().v])
     rotation = learn_rotations(sample, n_codes)
-    codes = code(sample, rotation)
-    pairs = np.bitwise_count(codes[:500, None] ^ codes[None]).sum(2)
-    radius = int(np.quantile(pairs, min(1.0, expect / n))) if n > expect else rotation.shape[1]
+    share = min(1.0, max(share, expect / n))
 
     row_blocks, query_blocks = -(-n // block_rows), -(-n_queries // block_rows)
     block = lambda m: F.pmod(F.xxhash64("vec_id"), F.lit(m)).cast("int")
@@ -107,7 +98,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, *, k: int = 20, n_codes
             q, x, q_ids, ids = flat(asked), flat(stored), asked["vec_id"].to_numpy(), stored["vec_id"].to_numpy()
             index = MultiIndex(code(x, rotation))
             for at in range(0, len(q), 256):
-                hits = index.within(code(q[at:at + 256], rotation), radius, k + 1)
+                hits = index.closest(code(q[at:at + 256], rotation), max(k + 1, int(np.ceil(share * len(x)))))
                 for i, hit in enumerate(hits, at):
                     hit = np.flatnonzero(hit & (ids != q_ids[i]))
                     score = (x[hit] * q[i]).sum(1)

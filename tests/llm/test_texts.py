@@ -183,6 +183,20 @@ def test_nearest_matches_brute_force(spark):
     assert nearest.nearest_vectors(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_near_copies_do_not_narrow_the_search_for_others(spark):
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((6000, 32))
+    x[:2000] = x[0] + 0.01 * x[:2000]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = collections.defaultdict(set)
+    for r in nearest.nearest_vectors(table, F.col("vec_id") % 40 == 0).collect():
+        found[r.query_id].add(r.vec_id)
+    for queries in (range(0, 2000, 40), range(2000, 6000, 40)):
+        best = {q: [i for i in np.argsort(-(x @ x[q])) if i != q][:20] for q in queries}
+        assert sum(len(found[q] & set(best[q])) for q in queries) >= 0.9 * 20 * len(queries)
+
+
 def labelled(spark):
     rows = []
     for i in range(400):
