@@ -63,34 +63,52 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Fence:
-    """Values further than ``reach`` quartile distances plus ``slack`` outside the quartiles fail."""
-    reach: float
-    slack: float
+    """A share ``count / size``, and the two quantiles between which it usually varies.
 
+    With ``upper_only`` no value is too low.
+    """
+    count: str
+    size: str
+    low: float = 0.25
+    high: float = 0.75
+    upper_only: bool = True
 
-FENCES = {"symbol_share": Fence(3.0, 0.10), "repeat_share": Fence(3.0, 0.15), "word_length": Fence(3.0, 2.0)}
+    @property
+    def share(self) -> Column:
+        return F.col(self.count) / F.greatest(self.size, F.lit(1)).cast("double")
 
 
-def _shares() -> dict[str, Column]:
-    n = F.greatest("n_words", F.lit(1)).cast("double")
-    return {"symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-            "repeat_share": F.col("n_repeat_words") / n, "word_length": F.col("word_chars") / n}
+#: Most texts repeat nothing and some repeat a passage, so that the range of repeats shows only near its end.
+FENCES = {"symbol_share": Fence("n_symbols", "word_chars"), "repeat_share": Fence("n_repeat_words", "n_words", 0.5, 0.99),
+          "word_length": Fence("word_chars", "n_words", upper_only=False)}
+#: So many usual ranges, and chance deviations of a text's own count, may a text lie from the middle.
+REACH = 3.0
 
 
 def fences(counts: DataFrame, rules: Mapping[str, Fence] = FENCES) -> DataFrame:
-    """Limits per language and source from quantile sketches over all documents that pass the base rules.
+    """The middle (``*_mid``) and usual range (``*_range``) of each share per language and source.
+
+    They come from quantile sketches over all documents that pass the base rules.  The range is that
+    of all documents.  The middle is the second of three medians: of the source, of its language and
+    of all documents.  So a source of mostly junk can't set its own limits.
 
     The sketches are mergeable and of fixed size, so a source with most of the rows is summed by
     many tasks.  Sketches can also be kept and merged with those of later data.
     """
-    sketches = counts.where("NOT base_failed").groupBy("lang", "source").agg(
-        *[F.kll_sketch_agg_double(v).alias(k) for k, v in _shares().items() if k in rules])
+    sketches = kept(counts.where("NOT base_failed").groupBy("lang", "source").agg(
+        *[F.kll_sketch_agg_double(r.share).alias(k) for k, r in rules.items()]), "text-sketches")
+    merged = lambda *by: sketches.groupBy(*by).agg(*[F.kll_merge_agg_double(k).alias(k) for k in rules])
     at = lambda k, q: F.kll_sketch_get_quantile_double(k, F.lit(q))
-    out = sketches.select("lang", "source", *[
-        c for k, r in rules.items() for c in (
-            (at(k, 0.25) - r.reach * (at(k, 0.75) - at(k, 0.25)) - r.slack).alias(f"{k}_from"),
-            (at(k, 0.75) + r.reach * (at(k, 0.75) - at(k, 0.25)) + r.slack).alias(f"{k}_to"))])
-    return out
+    medians = lambda level: [at(k, 0.5).alias(f"{k}_{level}") for k in rules]
+    ranges = [(at(k, r.high) - at(k, r.low)).alias(f"{k}_range") for k, r in rules.items()]
+    langs = merged("lang").select(F.col("lang").alias("_of"), *medians("lang"))
+    # grouped, since without documents there is no sketch to read
+    whole = merged(F.lit(0).alias("_one")).select(*medians("all"), *ranges)
+    second = lambda a, b, c: F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
+    return (sketches.select("lang", "source", *medians("source")).join(langs, F.col("lang").eqNullSafe(F.col("_of")))
+            .crossJoin(F.broadcast(whole))
+            .select("lang", "source", *[second(*[F.col(f"{k}_{x}") for x in ("source", "lang", "all")]).alias(f"{k}_mid") for k in rules],
+                    *[f"{k}_range" for k in rules]))
 
 
 def filter_by_rules(docs: DataFrame, rules: Mapping[str, Fence] = FENCES) -> DataFrame:
@@ -98,7 +116,7 @@ def filter_by_rules(docs: DataFrame, rules: Mapping[str, Fence] = FENCES) -> Dat
 
     A document fails the base rules with fewer than 10 words or more than 20% of them in repeated
     windows.  Of the others, those far outside the usual range of their language and source are not
-    kept.  Null languages and sources form groups of their own; null and empty texts fail; repeated
+    kept; a few symbols, or the word lengths of a short text, are put down to chance.  Null languages and sources form groups of their own; null and empty texts fail; repeated
     rows are judged alike.  Returns ``doc_id`` and new columns only.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
@@ -106,9 +124,10 @@ def filter_by_rules(docs: DataFrame, rules: Mapping[str, Fence] = FENCES) -> Dat
     limits = fences(counts, rules).withColumnsRenamed({"lang": "_lang", "source": "_source"})
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     fits = F.lit(True)
-    for k, v in _shares().items():
-        if k in rules:
-            fits &= v.between(F.col(f"{k}_from"), F.col(f"{k}_to"))
+    for k, r in rules.items():
+        off = r.share - F.col(f"{k}_mid")
+        chance = F.sqrt(r.count) / F.greatest(r.size, F.lit(1))
+        fits &= (off if r.upper_only else F.abs(off)) <= REACH * (F.col(f"{k}_range") + chance)
     # a group of which all documents failed the base rules has no limits, and needs none
     return counts.join(limits, same, "left").select(
         *[c for c in counts.columns if c not in ("lang", "source")],

@@ -73,6 +73,19 @@ def test_quality_counts(docs, empty):
     assert out[0].kept and not out[12].kept and quality_rules.filter_by_rules(empty).count() == 0
 
 
+def test_junk_goes_even_where_a_source_is_full_of_it(spark):
+    rows = []
+    for i in range(600):
+        source, words = "abc"[i % 3], prose(i, 80)
+        junk = source == "a" and i % 5 < 3 or i % 50 == 1
+        marks = "###" if i % 2 else "|"  # some junk has few symbols, some many
+        words = [w + marks if junk and k % 2 else w for k, w in enumerate(words)]
+        rows.append((i, " ".join(words if junk or i % 4 else [*words, "R&D"]), "en", source, junk))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, junk boolean")
+    out = {r.doc_id: r.kept for r in quality_rules.filter_by_rules(docs).collect()}
+    assert out == {i: not junk for i, *_, junk in rows}
+
+
 def test_similar_documents_match_all_pairs(docs, empty):
     sets = {}
     for i, t in enumerate(texts()):
