@@ -1,15 +1,17 @@
 """Mix documents so that the domains they belong to reach target shares of all tokens.
 
 Membership is soft: a classifier learned from labelled documents says how far a text belongs to
-each domain.  Each document then gets a rate, how often it should occur, by nonnegative least
-squares between the expected token totals and the targets.
+each domain.  Each document then gets a rate, how often it should occur: the least change, in least
+squares, with which the expected token totals meet the targets.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,22 @@ def _array(values) -> Column:
     return F.array(*[_array(v) if isinstance(v, (list, tuple, np.ndarray)) else F.lit(v if isinstance(v, str) else float(v)) for v in values])
 
 
-def _words(text: bytes) -> list[bytes]:
-    """Runs of anything but ASCII white space, A-Z lower-cased."""
-    return text.lower().split()
+#: Runs of letters and digits, all but ASCII counting as such, and runs of other marks.
+TERM = re.compile(rb"[0-9a-z\x80-\xff]+|[^0-9a-z\x80-\xff\s]+")
+
+
+def _terms(text: bytes) -> set[bytes]:
+    """Words without the marks beside them, A-Z lower-cased, and the marks.
+
+    Two signs with a space, which no term has, tell of words said again and again and of a text in capitals.
+    """
+    low = text.lower()
+    terms, words = set(TERM.findall(low)), low.split()
+    if 10 * sum(map(eq, words, words[1:])) > len(words):
+        terms.add(b"said again")
+    if text.isupper():
+        terms.add(b"in capitals")
+    return terms
 
 
 def _utf8(text: str = "text") -> Column:
@@ -58,9 +73,9 @@ class DomainModel:
         def read(texts: pa.Array) -> pa.Array:
             sizes, odds = np.zeros(len(texts), np.int64), np.tile(base, (len(texts), 1))
             for i, text in enumerate(texts):
-                words = _words(text.as_py())
-                sizes[i] = len(words)
-                if found := at.keys() & words:
+                text = text.as_py()
+                sizes[i] = len(text.split())
+                if found := at.keys() & _terms(text):
                     odds[i] += weights[sorted(map(at.get, found))].sum(0)
             p = np.exp(odds - odds.max(1, keepdims=True, initial=-np.inf))
             p = np.round(p / p.sum(1, keepdims=True), 4)
@@ -78,7 +93,7 @@ def _word_counts(sample: DataFrame) -> DataFrame:
         for b in batches:
             found: dict[int, Counter] = {}
             for label, text in zip(b["label"].to_pylist(), b["text"]):
-                found.setdefault(label, Counter()).update(set(_words(text.as_py())))
+                found.setdefault(label, Counter()).update(_terms(text.as_py()))
             for label, n in found.items():
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(n, pa.binary()), pa.array([label] * len(n), pa.int32()), pa.array(n.values(), pa.int64())], ["word", "label", "n"])
@@ -94,7 +109,7 @@ def _presence(words: list[str]) -> Column:
     def read(texts: pa.Array) -> pa.Array:
         held = np.zeros((len(texts), len(at)))
         for i, text in enumerate(texts):
-            held[i, [at[w] for w in at.keys() & _words(text.as_py())]] = 1.0
+            held[i, [at[w] for w in at.keys() & _terms(text.as_py())]] = 1.0
         return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * len(at), pa.int32()), pa.array(held.ravel()))
 
     return F.arrow_udf(read, "array<double>")(_utf8())
@@ -132,46 +147,58 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...], *,
     return DomainModel(domains, tuple(map(float, base)), {w: tuple(map(float, c)) for w, c in zip(words, weights.T)})
 
 
-def rate(steps: list[np.ndarray], most_copies: float) -> Column:
-    """A document's rate after gradient ``steps``, each a price per domain; it depends on ``posterior`` only."""
-    if not steps:
-        return F.lit(1.0)
-    k = range(len(steps[0]))
-    price = lambda s: sum(F.get("posterior", F.lit(i)) * F.get(s, F.lit(i)) for i in k)
-    return F.aggregate(_array(steps), F.lit(1.0), lambda r, s: F.least(F.greatest(r - price(s), F.lit(0.0)), F.lit(float(most_copies))))
+def rate(prices: np.ndarray, most_copies: float) -> Column:
+    """A document's rate: 1 less the ``prices`` of the domains it belongs to; the last one holds for all documents."""
+    price = sum((F.get("posterior", F.lit(i)) * float(x) for i, x in enumerate(prices[:-1])), F.lit(float(prices[-1])))
+    return F.least(F.greatest(1 - price, F.lit(0.0)), F.lit(float(most_copies)))
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, *, most_copies: float = 4.0, rounds: int = 20, close: float = 2e-3) -> list[np.ndarray]:
-    """Projected gradient steps from rate 1 towards ``targets``.
+def fit_rates(members: DataFrame, targets: np.ndarray, *, most_copies: float = 4.0, rounds: int = 60, close: float = 0.02,
+              trace: float = 1e-3) -> np.ndarray:
+    """Prices for ``rate`` with which the domains' shares of all tokens meet ``targets``.
 
     ``members`` has ``tokens`` and ``posterior``; rows may stand for many documents with the same
-    posterior, since the rate depends on nothing else.  The largest target's domain sets the scale: the
-    texts that clearly belong to it stay as they are.  It ends when the totals are ``close`` to the
-    targets or stop moving.  A round sums the expected totals over all documents; only
-    these, one number per domain, reach the driver, and rates are derived from the steps anew.
-    Residuals are weighted by the inverse of the domains' joint token sums, for which a step of
-    length 1 is right.  A domain without enough text stays below its target.
+    posterior, since the rate depends on nothing else.  Of all rates that meet the targets these are
+    the closest to 1 in least squares, found by Newton steps on the prices.  It ends when each share
+    is ``close`` to its own target, as a part of that target, or below ``trace`` where the target is 0.
+    A round sums the expected totals over all documents; only these reach the driver.  A domain
+    without enough text stays below its target.
     """
-    k = len(targets)
-    p, t = lambda i: F.get("posterior", F.lit(i)), F.col("tokens")
-    joint = members.agg(*[F.coalesce(F.sum(t * p(i) * p(j)), F.lit(0.0)) for i in range(k) for j in range(k)]).first()
-    joint = np.array(joint, float).reshape(k, k)
-    have = joint.sum(1)
-    if not have.any():
-        return []
+    k, t = len(targets), F.col("tokens")
+    p = [F.get("posterior", F.lit(i)) for i in range(k)]
+    total = lambda x: F.coalesce(F.sum(t * x), F.lit(0.0))
+    pairs = [(i, j) for i in range(k) for j in range(k)]
+    n, *clear = map(float, members.agg(total(F.lit(1.0)), *[total(x * x) for x in p]).first())
+    if not n:
+        return np.zeros(k + 1)
     lead = int(np.argmax(targets))
-    want = targets / targets[lead] * joint[lead, lead]
-    weigh = np.linalg.inv(joint + np.eye(k) * 1e-4 * have.sum())
-    steps: list[np.ndarray] = []
-    before = np.full(k, np.inf)
+    want = np.minimum(targets, most_copies * np.array(clear) / n)
+    want[lead] = 1 - np.delete(want, lead).sum()
+    allowed = np.where(want > 0, np.maximum(close * want, 1e-6), trace)
+    others = np.delete(np.eye(k), lead, 0) - np.delete(want, lead)[:, None]  # excess over the target, from a posterior
+    full = lambda x: np.append(x @ np.delete(np.eye(k), lead, 0), -x @ np.delete(want, lead))
+
+    def look(x: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        r, free = rate(full(x), most_copies), 1 - sum((q * float(c) for q, c in zip(p, full(x))), F.lit(float(full(x)[-1])))
+        inside = ((free > 0) & (free < most_copies)).cast("double")
+        worth, *sums = map(float, members.agg(total(free * r - r * r / 2), *[total(q * r) for q in p],
+                                              *[total(p[i] * p[j] * inside) for i, j in pairs]).first())
+        return worth / n, np.array(sums[:k]) / n, np.array(sums[k:]).reshape(k, k) / n
+
+    x = np.zeros(k - 1)
+    best, step = look(x), None
     for _ in range(rounds):
-        r = rate(steps, most_copies)
-        got = np.array(members.select("tokens", "posterior", r.alias("r")).agg(*[F.sum(t * p(i) * F.col("r")) for i in range(k)]).first(), float)
-        if min(np.abs(got - want).max(), np.abs(got - before).max()) <= close * want.sum():
-            break
-        before = got
-        steps.append(weigh @ (got - want))
-    return steps
+        if step is None:
+            _, got, joint = best
+            if (np.abs(got - want * got.sum()) <= allowed * got.sum()).all():
+                break
+            step = np.linalg.solve(others @ joint @ others.T + 1e-7 * np.eye(k - 1), others @ got)
+        tried = look(x + step)
+        if tried[0] <= best[0]:
+            x, best, step = x + step, tried, None
+        else:
+            step = step / 2
+    return full(x)
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], *, most_copies: float = 4.0,
@@ -192,11 +219,11 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, floa
     read = fit_domains(docs, labels, tuple(targets)).with_posterior(docs)
     read = kept(read if keep_text else read.drop("text"), "domain-members")
     alike = kept(read.groupBy("posterior").agg(F.sum("tokens").alias("tokens")), "domain-totals")
-    steps = fit_rates(alike, shares / shares.sum(), most_copies=most_copies)
+    prices = fit_rates(alike, shares / shares.sum(), most_copies=most_copies)
     r = F.col("rate")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1e6
     copies = F.when(F.abs(r - 1) <= whole, 1).otherwise(F.floor(r + chance))
-    return read.withColumn("rate", rate(steps, most_copies)).withColumn("copies", copies.cast("int"))
+    return read.withColumn("rate", rate(prices, most_copies)).withColumn("copies", copies.cast("int"))
 
 
 def repeat_by_rate(mixed: DataFrame) -> DataFrame:

@@ -243,6 +243,15 @@ def test_mixing_reaches_targets_and_keeps_clean_texts(spark, docs):
     assert mixing.mix_documents(docs.limit(0), labels, targets).count() == 0
 
 
+def test_mixing_meets_small_targets_from_uncertain_posteriors(spark):
+    targets = np.array([0.995, 0.005, 0.0])
+    rows = [(80_000, [0.998, 0.002, 0.0]), (8000, [0.9, 0.08, 0.02]), (7000, [0.1, 0.9, 0.0]), (5000, [0.05, 0.0, 0.95])]
+    members = spark.createDataFrame(rows, "tokens long, posterior array<double>")
+    r = mixing.rate(mixing.fit_rates(members, targets), 4.0)
+    kept = np.array([x.tokens * x.r * np.array(x.posterior) for x in members.withColumn("r", r).collect()]).sum(0)
+    assert abs(kept[1] / kept.sum() - 0.005) <= 0.0005 and kept[2] / kept.sum() <= 0.001 and kept[0] > 75_000
+
+
 def test_digest_of_kept_text(spark):
     one = spark.createDataFrame([(1, "a\n\nb")], "doc_id long, text string")
     assert drop_shared_lines(one).select(F.sha2("text", 256)).first()[0] == hashlib.sha256(b"a\n\nb").hexdigest()
