@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audiencekit.llm.alignment import align_tokens, weigh_links
 from audiencekit.llm.line_dedup import drop_shared_lines
 from audiencekit.llm.mixing import mix_documents
 from audiencekit.llm.nearest import nearest_vectors
 from audiencekit.llm.packing import pack_documents
+from audiencekit.llm.periodic_runs import shorten_runs
 from audiencekit.llm.quality_model import fit_quality_model, score_quality
 from audiencekit.llm.quality_rules import filter_by_rules
+from audiencekit.llm.repeated_passages import drop_repeated_passages
 from audiencekit.llm.similar_docs import similar_documents
 from audiencekit.llm.token_blocks import read_tokens, write_tokens
 from audiencekit.llm.token_counts import count_tokens
@@ -97,3 +100,31 @@ def line_dedup_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines each document loses to others, and a digest of what remains."""
     out = drop_shared_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
     return out.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def passage_removal_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document loses when every copy of a repeated 400-byte passage goes, and a digest of the rest."""
+    out = drop_repeated_passages(read(spark, tables_dir, "documents"), length=400, keep_first=False)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return out.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the one with most periods, and digests of all runs and of the shortened text."""
+    found = shorten_runs(docs)
+    # as doubles, quotients of numbers below 2^26 are equal only if they are equal exactly
+    place = lambda r: F.struct((-r["length"] / r["period"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    most = found.withColumn("most", F.array_min(F.transform("runs", place)))
+    return most.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), *[F.col(f"most.{k}").alias(k) for k in ("start", "length", "period")],
+        F.expr("1000 * most.length DIV most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in each document, and how usual its pairs of tokens are in all of them."""
+    aligned = align_tokens(read(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
