@@ -23,6 +23,7 @@ def drop_shared_lines(docs: DataFrame, *, min_chars: int = 10, min_docs: int = 2
     documents stays only in the one with the smallest ``doc_id``, there as often as it was.  The
     rest of each text keeps its order.  Returns the columns of ``docs`` with the new ``text``, and
     ``n_lines`` (before) and ``n_dropped``; columns of ``docs`` with these two names are replaced.
+    ``_gone`` and ``_lines`` are names of its own.
 
     A null or empty text is one empty line and comes back as ''.  Rows that repeat a ``doc_id``
     count as one document.  Rows with a null ``doc_id`` lose nothing and count for no line.
@@ -43,15 +44,15 @@ def drop_shared_lines(docs: DataFrame, *, min_chars: int = 10, min_docs: int = 2
     # stored, as Spark can't split the join for a frequent line while an aggregation is part of it
     shared = kept(shared.select("h1", "h2", "keeper"), "shared-lines")
     gone = (hashed.join(shared, ["h1", "h2"]).where("doc_id > keeper")
-            .groupBy("doc_id").agg(F.collect_set("at").alias("gone")))
+            .groupBy("doc_id").agg(F.collect_set("at").alias("_gone")))
     # a column of its own, so that the text is split once and not for each line
     out = rows.join(gone, "doc_id", "left").withColumn("_lines", F.split("text", "\n"))
     every = F.col("_lines")
-    left = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), "gone")  # in order
+    left = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), "_gone")  # in order
     return out.select(
-        *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(every, i)), "\n")).alias("text")
+        *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(every, i)), "\n")).alias("text")
           if c == "text" else F.col(f"`{c}`") for c in rows.columns],
-        F.size(every).cast("long").alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.size(every).cast("long").alias("n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_dropped"))
 
 
 def _doc_count(min_docs: int) -> list[Column]:

@@ -1,15 +1,15 @@
 """Mix documents so that the domains they belong to reach target shares of all tokens.
 
 Membership is soft: a classifier learned from labelled documents says how far a text belongs to
-each domain.  Each document then gets a rate, how often it should occur: the least change, in least
-squares, with which the expected token totals meet the targets.
+each domain.  Each document then gets a rate, how often it should occur.  Nonnegative least squares
+fits the rates, so that the expected tokens of each domain come close to its target.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from operator import eq
 
@@ -147,68 +147,74 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...], *,
     return DomainModel(domains, tuple(map(float, base)), {w: tuple(map(float, c)) for w, c in zip(words, weights.T)})
 
 
-def rate(prices: np.ndarray, most_copies: float) -> Column:
-    """A document's rate: 1 less the ``prices`` of the domains it belongs to; the last one holds for all documents."""
-    price = sum((F.get("posterior", F.lit(i)) * float(x) for i, x in enumerate(prices[:-1])), F.lit(float(prices[-1])))
-    return F.least(F.greatest(1 - price, F.lit(0.0)), F.lit(float(most_copies)))
+@dataclass(frozen=True)
+class Step:
+    """One gradient step: as far as a document belongs to a domain, ``pull`` lowers its rate and ``back`` draws it towards 1."""
+    pull: tuple[float, ...]
+    back: tuple[float, ...]
+
+
+def _belongs(weights: Sequence[float]) -> Column:
+    """Sum of ``weights`` over domains, each by the document's membership."""
+    return sum((F.get("posterior", F.lit(i)) * float(x) for i, x in enumerate(weights)), F.lit(0.0))
+
 
+def rate(steps: Sequence[Step], most_copies: float) -> Column:
+    """A document's rate, which starts at 1 and is kept from 0 to ``most_copies`` after each of ``steps``."""
+    r = F.lit(1.0)
+    for s in steps:
+        back = _belongs(s.back)
+        r = F.least(F.greatest((1 - back) * r + back - _belongs(s.pull), F.lit(0.0)), F.lit(float(most_copies)))
+    return r
 
-def fit_rates(members: DataFrame, targets: np.ndarray, *, most_copies: float = 4.0, rounds: int = 60, close: float = 0.02,
-              trace: float = 1e-3) -> np.ndarray:
-    """Prices for ``rate`` with which the domains' shares of all tokens meet ``targets``.
+
+def fit_rates(members: DataFrame, targets: np.ndarray, *, most_copies: float = 4.0, hold: float = 0.03, rounds: int = 40,
+              close: float = 1e-3) -> list[Step]:
+    """Steps for ``rate`` that bring the domains' expected tokens to fixed amounts.
 
     ``members`` has ``tokens`` and ``posterior``; rows may stand for many documents with the same
-    posterior, since the rate depends on nothing else.  Of all rates that meet the targets these are
-    the closest to 1 in least squares, found by Newton steps on the prices.  It ends when each share
-    is ``close`` to its own target, as a part of that target, or below ``trace`` where the target is 0.
-    A round sums the expected totals over all documents; only these reach the driver.  A domain
-    without enough text stays below its target.
+    posterior, since the rate depends on nothing else.  The domain with the largest target share keeps
+    the tokens it has, and the amounts of the others follow from it.
+
+    Minimised is the sum over domains of the squared miss, relative to the domain's size, plus ``hold``
+    times the squared change of the rates, as far as a text belongs to a wanted domain.  So texts of
+    which little is known stay near 1 even where a target can't be reached, and unwanted ones go.
+
+    Each round takes a projected gradient step on all rates at once, of the length that the last two
+    gradients suggest.  It ends when rates move by less than ``close``.  It sums over all documents;
+    only the domains' totals reach the driver.
     """
     k, t = len(targets), F.col("tokens")
     p = [F.get("posterior", F.lit(i)) for i in range(k)]
     total = lambda x: F.coalesce(F.sum(t * x), F.lit(0.0))
-    pairs = [(i, j) for i in range(k) for j in range(k)]
-    n, *clear = map(float, members.agg(total(F.lit(1.0)), *[total(x * x) for x in p]).first())
+    n, *have = map(float, members.agg(total(F.lit(1.0)), *map(total, p)).first())
     if not n:
-        return np.zeros(k + 1)
+        return []
+    have = np.array(have) / n
     lead = int(np.argmax(targets))
-    want = np.minimum(targets, most_copies * np.array(clear) / n)
-    want[lead] = 1 - np.delete(want, lead).sum()
-    allowed = np.where(want > 0, np.maximum(close * want, 1e-6), trace)
-    others = np.delete(np.eye(k), lead, 0) - np.delete(want, lead)[:, None]  # excess over the target, from a posterior
-    full = lambda x: np.append(x @ np.delete(np.eye(k), lead, 0), -x @ np.delete(want, lead))
-
-    def look(x: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        r, free = rate(full(x), most_copies), 1 - sum((q * float(c) for q, c in zip(p, full(x))), F.lit(float(full(x)[-1])))
-        inside = ((free > 0) & (free < most_copies)).cast("double")
-        worth, *sums = map(float, members.agg(total(free * r - r * r / 2), *[total(q * r) for q in p],
-                                              *[total(p[i] * p[j] * inside) for i, j in pairs]).first())
-        return worth / n, np.array(sums[:k]) / n, np.array(sums[k:]).reshape(k, k) / n
-
-    x = np.zeros(k - 1)
-    best, step = look(x), None
+    want, weight = targets / targets[lead] * have[lead], 1 / np.maximum(have, 1e-3)
+    held = hold * (targets > 0)
+    steps, length, miss = [], 1 / (k + hold), have - want
     for _ in range(rounds):
-        if step is None:
-            _, got, joint = best
-            if (np.abs(got - want * got.sum()) <= allowed * got.sum()).all():
-                break
-            step = np.linalg.solve(others @ joint @ others.T + 1e-7 * np.eye(k - 1), others @ got)
-        tried = look(x + step)
-        if tried[0] <= best[0]:
-            x, best, step = x + step, tried, None
-        else:
-            step = step / 2
-    return full(x)
+        steps.append(Step(tuple((length * weight * miss).tolist()), tuple((length * held).tolist())))
+        new, old = rate(steps, most_copies), rate(steps[:-1], most_copies)
+        change = (new - old) * (new - old)
+        moved, bent, *got = map(float, members.agg(total(change), total(change * _belongs(held)), *[total(q * new) for q in p]).first())
+        moved, last, miss = moved / n, miss, np.array(got) / n - want
+        if moved <= close * close:
+            break
+        length = moved / ((weight * (miss - last) ** 2).sum() + bent / n)
+    return steps
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], *, most_copies: float = 4.0,
-                  whole: float = 0.1, keep_text: bool = True) -> DataFrame:
+                  whole: float = 0.25, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``tokens``, ``posterior`` (per domain), ``rate`` and ``copies``.
 
     ``targets`` gives each domain's share of all tokens; ``labels`` (``doc_id``, ``domain``) shows
     which texts belong where.  Tokens are counted as words.  ``copies`` is the rate rounded up or
     down by a hash of the id, so that the totals hold on average; rates within ``whole`` of 1 mean
-    one copy.  Null and empty texts have no tokens and get the rate of texts without telling words.
+    one copy, so that texts of a wanted domain stay.  Null and empty texts have no tokens and get the rate of texts without telling words.
     Repeated rows get the same rate.  Columns of ``docs`` named like a new one are replaced.
 
     Texts are read once, and the result is stored before the rates are fitted; without ``keep_text``
@@ -219,11 +225,11 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, floa
     read = fit_domains(docs, labels, tuple(targets)).with_posterior(docs)
     read = kept(read if keep_text else read.drop("text"), "domain-members")
     alike = kept(read.groupBy("posterior").agg(F.sum("tokens").alias("tokens")), "domain-totals")
-    prices = fit_rates(alike, shares / shares.sum(), most_copies=most_copies)
+    steps = fit_rates(alike, shares / shares.sum(), most_copies=most_copies)
     r = F.col("rate")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1e6
     copies = F.when(F.abs(r - 1) <= whole, 1).otherwise(F.floor(r + chance))
-    return read.withColumn("rate", rate(prices, most_copies)).withColumn("copies", copies.cast("int"))
+    return read.withColumn("rate", rate(steps, most_copies)).withColumn("copies", copies.cast("int"))
 
 
 def repeat_by_rate(mixed: DataFrame) -> DataFrame:

@@ -103,5 +103,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, *, label: str = "quali
 
 
 def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
-    """``docs`` with ``quality_score`` from 0 to 1; every row gets one, empty and repeated ones included."""
-    return with_statistics(docs.drop("quality_score")).withColumn("quality_score", model.score()).drop(*STATISTICS)
+    """``docs`` with ``quality_score`` from 0 to 1; every row gets one, empty and repeated ones included.
+
+    Other columns stay as they are, whatever their names; an earlier ``quality_score`` is replaced.
+    """
+    others = docs.drop("quality_score")
+    rows = others.select(F.struct(*[F.col(f"`{c}`") for c in others.columns]).alias("_row"), "text")
+    return with_statistics(rows).select("_row.*", model.score().alias("quality_score"))

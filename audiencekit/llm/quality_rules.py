@@ -86,29 +86,31 @@ REACH = 3.0
 
 
 def fences(counts: DataFrame, rules: Mapping[str, Fence] = FENCES) -> DataFrame:
-    """The middle (``*_mid``) and usual range (``*_range``) of each share per language and source.
+    """The middle (``*_mid``) and usual range (``*_range``) of each share per language and source, and the usual sizes of texts (``*_usual``).
 
-    They come from quantile sketches over all documents that pass the base rules.  The range is that
-    of all documents.  The middle is the second of three medians: of the source, of its language and
-    of all documents.  So a source of mostly junk can't set its own limits.
+    They come from quantile sketches over all documents that pass the base rules.  Each is the second
+    of three values: that of the source, of its language and of all documents.  So limits follow a
+    source, but one of mostly junk can't set its own.
 
     The sketches are mergeable and of fixed size, so a source with most of the rows is summed by
     many tasks.  Sketches can also be kept and merged with those of later data.
     """
+    sizes = {r.size for r in rules.values()}
+    shares = {k: r.share for k, r in rules.items()} | {k: F.col(k).cast("double") for k in sizes}
     sketches = kept(counts.where("NOT base_failed").groupBy("lang", "source").agg(
-        *[F.kll_sketch_agg_double(r.share).alias(k) for k, r in rules.items()]), "text-sketches")
-    merged = lambda *by: sketches.groupBy(*by).agg(*[F.kll_merge_agg_double(k).alias(k) for k in rules])
+        *[F.kll_sketch_agg_double(x).alias(k) for k, x in shares.items()]), "text-sketches")
+    merged = lambda *by: sketches.groupBy(*by).agg(*[F.kll_merge_agg_double(k).alias(k) for k in shares])
     at = lambda k, q: F.kll_sketch_get_quantile_double(k, F.lit(q))
-    medians = lambda level: [at(k, 0.5).alias(f"{k}_{level}") for k in rules]
-    ranges = [(at(k, r.high) - at(k, r.low)).alias(f"{k}_range") for k, r in rules.items()]
-    langs = merged("lang").select(F.col("lang").alias("_of"), *medians("lang"))
+    found = {f"{k}_mid": at(k, 0.5) for k in rules} | {f"{k}_range": at(k, r.high) - at(k, r.low) for k, r in rules.items()} \
+        | {f"{k}_usual": at(k, 0.5) for k in sizes}
+    level = lambda name: [x.alias(f"{k}_{name}") for k, x in found.items()]
+    langs = merged("lang").select(F.col("lang").alias("_of"), *level("lang"))
     # grouped, since without documents there is no sketch to read
-    whole = merged(F.lit(0).alias("_one")).select(*medians("all"), *ranges)
+    whole = merged(F.lit(0).alias("_one")).select(*level("all"))
     second = lambda a, b, c: F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
-    return (sketches.select("lang", "source", *medians("source")).join(langs, F.col("lang").eqNullSafe(F.col("_of")))
+    return (sketches.select("lang", "source", *level("source")).join(langs, F.col("lang").eqNullSafe(F.col("_of")))
             .crossJoin(F.broadcast(whole))
-            .select("lang", "source", *[second(*[F.col(f"{k}_{x}") for x in ("source", "lang", "all")]).alias(f"{k}_mid") for k in rules],
-                    *[f"{k}_range" for k in rules]))
+            .select("lang", "source", *[second(*[F.col(f"{k}_{x}") for x in ("source", "lang", "all")]).alias(k) for k in found]))
 
 
 def filter_by_rules(docs: DataFrame, rules: Mapping[str, Fence] = FENCES) -> DataFrame:
@@ -116,8 +118,12 @@ def filter_by_rules(docs: DataFrame, rules: Mapping[str, Fence] = FENCES) -> Dat
 
     A document fails the base rules with fewer than 10 words or more than 20% of them in repeated
     windows.  Of the others, those far outside the usual range of their language and source are not
-    kept; a few symbols, or the word lengths of a short text, are put down to chance.  Null languages and sources form groups of their own; null and empty texts fail; repeated
-    rows are judged alike.  Returns ``doc_id`` and new columns only.
+    kept.  The range is taken to be at least one more or less in a text of usual size, since smaller
+    shares don't show there, and the deviation that chance gives a text of the document's size is
+    added.  So a long text may have more symbols than a short one.
+
+    Null languages and sources form groups of their own; null and empty texts fail; repeated rows are
+    judged alike.  Returns ``doc_id`` and new columns only.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     counts = kept(text_counts(docs).withColumn("base_failed", failed), "text-counts")
@@ -125,9 +131,10 @@ def filter_by_rules(docs: DataFrame, rules: Mapping[str, Fence] = FENCES) -> Dat
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     fits = F.lit(True)
     for k, r in rules.items():
-        off = r.share - F.col(f"{k}_mid")
-        chance = F.sqrt(r.count) / F.greatest(r.size, F.lit(1))
-        fits &= (off if r.upper_only else F.abs(off)) <= REACH * (F.col(f"{k}_range") + chance)
+        off, size = r.share - F.col(f"{k}_mid"), F.greatest(r.size, F.lit(1))
+        width = F.col(f"{k}_range") + 1 / F.greatest(f"{r.size}_usual", F.lit(1.0))
+        chance = F.sqrt(1 + size * (F.col(f"{k}_mid") + width)) / size
+        fits &= (off if r.upper_only else F.abs(off)) <= REACH * (width + chance)
     # a group of which all documents failed the base rules has no limits, and needs none
     return counts.join(limits, same, "left").select(
         *[c for c in counts.columns if c not in ("lang", "source")],

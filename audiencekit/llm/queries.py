@@ -24,8 +24,8 @@ from audiencekit.session import scratch_path
 
 URL_RULES = (UrlRule("org", "/", True), UrlRule("example.org", "/es/", False), UrlRule("example.org", "/en/1", False),
              UrlRule("com", "/fr/", True), UrlRule("com", "/de/", False))
-#: Shares of tokens: well-written text, a trace of abusive text, no junk.
-TARGETS = {"clean": 0.995, "toxic": 0.005, "junk": 0.0}
+#: Shares of tokens: well-written text only.
+TARGETS = {"clean": 1.0, "toxic": 0.0, "junk": 0.0}
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

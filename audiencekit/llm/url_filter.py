@@ -101,8 +101,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], *, worst: float = 0.5
     rule, allow = longest_rule(F.col("host"), F.col("path"), rules)
     ruled = split.withColumns({"rule": rule, "_allow": allow})
     reputation = host_reputation(ruled.select("host", (~F.col("_allow")).alias("bad")))
-    judged = ruled.join(reputation, "host", "left")
-    low = F.col("bad_share") - sds * F.col("bad_sd")
+    judged = ruled.join(reputation.select("host", "bad_share", F.col("bad_sd").alias("_bad_sd")), "host", "left")
+    low = F.col("bad_share") - sds * F.col("_bad_sd")
     good = F.coalesce("_allow", low <= worst, F.lit(True))
     return judged.select(*[c for c in ruled.columns if c != "_allow"],
                          F.when(good, "allow").otherwise("block").alias("verdict"), "bad_share")

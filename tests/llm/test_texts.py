@@ -69,6 +69,8 @@ def test_quality_counts(docs, empty):
         seen = collections.Counter(windows)
         covered = {k + j for k, w in enumerate(windows) if seen[w] > 1 for j in range(5)}
         assert (out[i].n_words, out[i].word_chars, out[i].n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
+        lines = [x for x in (t or "").split("\n") if x.strip(" \t\n\v\f\r")]
+        assert (out[i].n_symbols, out[i].n_dup_lines) == (sum(map((t or "").count, "#*$%&|<>")), len(lines) - len(set(lines)))
         assert out[i].base_failed == (len(words) < 10 or 100 * len(covered) > 20 * len(words))
     assert out[0].kept and not out[12].kept and quality_rules.filter_by_rules(empty).count() == 0
 
@@ -86,6 +88,18 @@ def test_junk_goes_even_where_a_source_is_full_of_it(spark):
     assert out == {i: not junk for i, *_, junk in rows}
 
 
+def test_limits_follow_length_language_and_source(spark):
+    words = lambda i, n, mark: [w + "&" if mark and k % mark == 0 else w for k, w in enumerate(prose(i, n))]
+    rows = [(i, " ".join(words(i, 200, 10 if i % 2 else 0)), "en", "code" if i % 2 else "news") for i in range(400)]
+    rows += [(1000, " ".join(words(1, 6000, 400)), "en", "news"), (1001, " ".join(words(2, 200, 8)), "en", "code"), (1002, " ".join(words(3, 200, 1)), "en", "news")]
+    docs = spark.createDataFrame([*rows, *[(i + 2000, t, "de", "code") for i, t, *_ in rows[1:400:2]]], "doc_id long, text string, lang string, source string")
+    out = {r.doc_id: r for r in quality_rules.filter_by_rules(docs).collect()}
+    assert out[1000].n_symbols == 15 and (out[1000].kept, out[1001].kept, out[1002].kept) == (True, True, False)
+    failed = F.col("n_words") < 10
+    limits = {(r.lang, r.source): r.symbol_share_mid for r in quality_rules.fences(quality_rules.text_counts(docs).withColumn("base_failed", failed)).collect()}
+    assert limits["en", "news"] < limits["en", "code"]
+
+
 def test_similar_documents_match_all_pairs(docs, empty):
     sets = {}
     for i, t in enumerate(texts()):
@@ -247,11 +261,38 @@ def test_mixing_meets_small_targets_from_uncertain_posteriors(spark):
     targets = np.array([0.995, 0.005, 0.0])
     rows = [(80_000, [0.998, 0.002, 0.0]), (8000, [0.9, 0.08, 0.02]), (7000, [0.1, 0.9, 0.0]), (5000, [0.05, 0.0, 0.95])]
     members = spark.createDataFrame(rows, "tokens long, posterior array<double>")
-    r = mixing.rate(mixing.fit_rates(members, targets), 4.0)
+    r = mixing.rate(mixing.fit_rates(members, targets, hold=1e-3), 4.0)
     kept = np.array([x.tokens * x.r * np.array(x.posterior) for x in members.withColumn("r", r).collect()]).sum(0)
     assert abs(kept[1] / kept.sum() - 0.005) <= 0.0005 and kept[2] / kept.sum() <= 0.001 and kept[0] > 75_000
 
 
+def test_mixing_rates_solve_the_least_squares_problem(spark):
+    rng = np.random.default_rng(8)
+    p = np.round(rng.dirichlet([2.0, 0.3, 0.2], 40), 4)
+    tokens, hold = rng.integers(50, 3000, 40), 0.03
+    members = spark.createDataFrame([(int(n), x.tolist()) for n, x in zip(tokens, p)], "tokens long, posterior array<double>")
+    steps = mixing.fit_rates(members, np.array([1.0, 0.0, 0.0]), hold=hold, close=1e-5, rounds=80)
+    found = {tuple(x.posterior): x.r for x in members.withColumn("r", mixing.rate(steps, 4.0)).collect()}
+    share = tokens / tokens.sum()
+    have = share @ p
+    want, r = np.array([have[0], 0, 0]), np.ones(40)
+    for _ in range(400):  # one rate at a time is set to its best value
+        for i in range(40):
+            miss = (share * r) @ p - want - share[i] * r[i] * p[i]
+            held = hold * p[i, 0]
+            r[i] = np.clip((held - (p[i] * miss / have).sum()) / (share[i] * (p[i] ** 2 / have).sum() + held), 0, 4)
+    assert max(abs(found[tuple(x)] - y) for x, y in zip(p.tolist(), r)) < 0.01
+
+
+def test_mixing_keeps_clean_texts_of_the_tables(spark, sf0001, sf001):
+    from audiencekit.llm import queries
+
+    for tables in (sf0001, sf001):
+        clean = queries.domain_labels(queries.read(spark, tables, "labels")).where("domain = 'clean'")
+        found = queries.mixing_rates(spark, tables).join(clean, "doc_id").agg(F.count("*").alias("n"), F.count_if(F.col("copies") == 1).alias("kept")).first()
+        assert found.kept >= 0.98 * found.n > 0
+
+
 def test_digest_of_kept_text(spark):
     one = spark.createDataFrame([(1, "a\n\nb")], "doc_id long, text string")
     assert drop_shared_lines(one).select(F.sha2("text", 256)).first()[0] == hashlib.sha256(b"a\n\nb").hexdigest()
