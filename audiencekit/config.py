@@ -91,12 +91,13 @@ class Campaign:
 
 @dataclass(frozen=True)
 class LabelParams:
-    """How seed customers are found and labelled."""
+    """How seed customers are found and labelled; ``category_formats`` is for category mode, by default ``formats``."""
 
     window: Period
     formats: tuple[str, ...] = ()
     metric: str | None = None
     percentile: float = 30.0
+    category_formats: tuple[str, ...] = ()
 
     def label_metric(self, campaign: Campaign) -> str:
         if self.metric:

@@ -7,7 +7,7 @@ an audience with very many distinct scores is not gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencekit.functions.ranking import running_totals
@@ -57,6 +57,33 @@ def _cells(df: DataFrame, score: str, label: str, cutoff: float) -> DataFrame:
                   F.count_if(truth & ~pred).alias("fn"), F.count_if(truth & pred).alias("tp"))
 
 
+def score_deciles(scores: DataFrame, *, by: str = "campaign", score: str = "score") -> DataFrame:
+    """Add ``decile``: 1 for the tenth of a group's customers with the highest scores; ties by smaller id.
+
+    Scores from 0 to 1 are cut into 65,536 ranges, whose counts give the rank at which each range
+    begins.  So a group is ranked exactly without being sorted in one task.
+    """
+    cut = scores.withColumn("_range", F.floor((1 - F.col(score)) * 65_536).cast("int"))
+    counts = cut.groupBy(by, "_range").agg(F.count("*").alias("_n"))
+    group = Window.partitionBy(by)
+    starts = counts.select(by, "_range", F.sum("_n").over(group).alias("_all"), F.coalesce(
+        F.sum("_n").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy(by, "_range").orderBy(F.desc(score), "customer_id"))
+    return (cut.join(starts, [by, "_range"]).withColumn("decile", F.ceil(10 * rank / F.col("_all")).cast("int"))
+            .drop("_range", "_all", "_before"))
+
+
+def decile_lift(ranked: DataFrame, buyers: DataFrame, *, by: str = "campaign") -> DataFrame:
+    """How many customers of each ``decile`` are among ``buyers`` (group and ``customer_id``, each once), and the lift over all."""
+    met = ranked.join(buyers.select(by, "customer_id", F.lit(1).alias("bought")), [by, "customer_id"], "left")
+    counts = met.groupBy(by, "decile").agg(F.count("*").alias("customers"), F.count("bought").alias("buyers"))
+    whole = Window.partitionBy(by)
+    rate = F.col("buyers") / F.col("customers")
+    counts = counts.withColumns({"buy_rate": rate, "campaign_customers": F.sum("customers").over(whole), "campaign_buyers": F.sum("buyers").over(whole)})
+    lift = F.try_divide(F.col("buy_rate"), F.col("campaign_buyers") / F.col("campaign_customers"))
+    return counts.select(by, "decile", "customers", "buyers", "buy_rate", lift.alias("lift"), "campaign_customers", "campaign_buyers")
+
+
 def confusion_matrix(df: DataFrame, *, score: str = "score", label: str = "target",
                      cutoff: float = 0.5) -> DataFrame:
     """Four rows (TN, FP, FN, TP): count and share of all rows."""

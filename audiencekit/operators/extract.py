@@ -109,6 +109,21 @@ def brand_seed_lines(lines: DataFrame, stores: DataFrame, products: DataFrame,
     return _seed_lines(lines, stores, seed_products, eligible, window, formats)
 
 
+def campaign_buyers(lines: DataFrame, products: DataFrame, campaigns: Sequence[Campaign], window: Period) -> DataFrame:
+    """``campaign``, ``customer_id`` and ``bought_brand`` for every buyer of a campaign's categories.
+
+    One row per buyer, from one pass over the valid lines of ``window``.  Names are compared exactly;
+    amounts, stores' formats and eligibility don't matter.
+    """
+    in_set = lambda c: F.col(c.category_column).isin(list(c.categories))
+    brand = lambda c: F.coalesce(F.col(c.brand_column).isin(list(c.brands)), F.lit(False))
+    kinds = products.select("product_id", F.filter(F.array(*[
+        F.when(in_set(c), F.struct(F.lit(c.key).alias("campaign"), brand(c).alias("brand"))) for c in campaigns]), lambda x: x.isNotNull()).alias("of"))
+    bought = valid_sales(lines, window).select("customer_id", "product_id").join(dimension(kinds.where(F.size("of") > 0)), "product_id")
+    return (bought.select("customer_id", F.explode("of").alias("of")).groupBy("of.campaign", "customer_id")
+            .agg(F.max("of.brand").alias("bought_brand")))
+
+
 def category_seed_lines(lines: DataFrame, stores: DataFrame, products: DataFrame,
                         eligible: DataFrame | None, window: Period,
                         formats: Sequence[str]) -> DataFrame:

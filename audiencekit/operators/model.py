@@ -119,7 +119,7 @@ class CampaignModel:
     # -------------------------------------------------------------- persistence
 
     def save(self, path: str) -> None:
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.builder.getOrCreate()
         self.classifier.write().overwrite().save(f"{path}/classifier")
         if self.calibrator is not None:
             self.calibrator.write().overwrite().save(f"{path}/calibrator")

@@ -36,7 +36,7 @@ from audiencekit.sources.publish import publish_scores
 from audiencekit.sources.versioned import VersionedStore
 from audiencekit.operators.prepare import conform_types, deduplicate_rows, drop_negative_rows
 from audiencekit.plans import standard as S
-from audiencekit.sources.tables import load_tables, read_source, read_table
+from audiencekit.sources.tables import load_tables, read_source, read_table, table_identity
 
 
 # ---------------------------------------------------------------- extraction
@@ -358,10 +358,16 @@ def audience_matrix(spark: SparkSession, tables_dir: str, campaign=S.CAMPAIGN_A)
     return features.feature_matrix(t, t.audience, campaign, S.SCORE_FEATURES).frame
 
 
-def training_matrix(spark: SparkSession, tables_dir: str, campaign=S.CAMPAIGN_A) -> DataFrame:
-    """The feature matrix of a campaign's labelled customers, as of the training date."""
+def training_matrix(spark: SparkSession, tables_dir: str, campaign=S.CAMPAIGN_A,
+                    labelled: DataFrame | None = None) -> DataFrame:
+    """The feature matrix of a campaign's labelled customers, as of the training date.
+
+    ``labelled`` holds them if they are known already.  They are written first: every slice of the
+    features is restricted to them, and would otherwise label them again.
+    """
     t = load_tables(spark, tables_dir)
-    labelled = _brand_affinity(spark, tables_dir, [campaign]).select("customer_id")
+    if labelled is None:
+        labelled = staging.stored(_brand_affinity(spark, tables_dir, [campaign]).select("customer_id"), "labelled")
     return features.feature_matrix(t, labelled, campaign, S.TRAIN_FEATURES).frame
 
 
@@ -447,8 +453,11 @@ def outlier_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- runs, models and sinks
 
 def run_store(spark: SparkSession, tables_dir: str, params=S.STANDARD_RUN, purpose: str = "standard"):
-    """The versioned store of runs over these tables and parameters, in the shared folder."""
-    fingerprint = training.slug(f"{tables_dir.rstrip('/')}|{purpose}|{params!r}")
+    """The versioned store of runs over these tables and parameters, in the shared folder.
+
+    Once a table changes, its runs go to a new store, so that no job uses models of older data.
+    """
+    fingerprint = training.slug(f"{tables_dir.rstrip('/')}|{table_identity(spark, tables_dir)}|{purpose}|{params!r}")
     return VersionedStore(spark, f"{checkpoint_dir(spark)}/audiencekit-runs/{fingerprint}")
 
 
@@ -486,17 +495,16 @@ def train_campaigns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     store = run_store(spark, tables_dir)
     data = training.prepare_training(spark, t, S.STANDARD_RUN, store)
-    _, scores = training.train_campaigns(data, S.STANDARD_RUN, store)
-    store.save("training_scores", scores, data.version)
-    return store.load("training_scores", data.version)
+    return training.train_campaigns(data, S.STANDARD_RUN, store)[1]
 
 
 def score_campaigns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outlier-filtered audience scores of campaigns A and B, published as a whole."""
     t, store, data, models = trained_run(spark, tables_dir)
     matrices = scoring.prepare_scoring(t, S.STANDARD_RUN, models)
-    scores, _ = scoring.score_campaigns(spark, matrices, S.STANDARD_RUN, models)
+    scores, funnels = scoring.score_campaigns(spark, matrices, S.STANDARD_RUN, models)
     version = store.save("scores", scores)
+    store.save("outlier_funnels", scoring.funnel_table(funnels), version)
     publish_scores(store.load("scores", version), store, version=version)
     return store.load("scores", version)
 
@@ -565,8 +573,8 @@ def model_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _training_set_a(spark, tables_dir) -> DataFrame:
-    labelled = _campaign_a_labels(spark, tables_dir).select("customer_id", "target")
-    return prepare.training_set(labelled, training_matrix(spark, tables_dir, S.CAMPAIGN_A))
+    labelled = staging.stored(_campaign_a_labels(spark, tables_dir).select("customer_id", "target"), "labelled")
+    return prepare.training_set(labelled, training_matrix(spark, tables_dir, S.CAMPAIGN_A, labelled.select("customer_id")))
 
 
 def training_set_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,15 +13,19 @@ from audiencekit.config import RunParams
 from audiencekit.operators import outliers
 from audiencekit.operators.features import feature_matrices
 from audiencekit.operators.model import CampaignModel
-from audiencekit.plans.training import score_table, set_key
+from audiencekit.plans.training import Encoders, score_table, set_key
 from audiencekit.sources.publish import publish_scores
+from audiencekit.sources.staging import stored
 from audiencekit.sources.tables import RetailTables
 from audiencekit.sources.versioned import VersionedStore
 
 
-def prepare_scoring(tables: RetailTables, params: RunParams, models: dict[str, CampaignModel],
+def prepare_scoring(tables: RetailTables, params: RunParams, models: Mapping[str, CampaignModel | Encoders],
                     audience: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The audience's feature matrix once per category set, with training's segment fills."""
+    """The audience's feature matrix once per category set, with training's segment fills.
+
+    ``models`` has each campaign's model, or only what preparation needs of it.
+    """
     audience = tables.audience if audience is None else audience
     members, fills = [], {}
     for c in params.campaigns:
@@ -41,7 +47,7 @@ def score_campaigns(spark: SparkSession, matrices: dict[str, DataFrame], params:
         key = set_key(c)
         matrix = matrices[key]
         if key not in kept_by_set:
-            matrix = matrix.cache()
+            matrix = stored(matrix, "audience-matrix")  # fences, filter and funnel read it several times
             fitted = outliers.fences(matrix, params.outliers)
             kept_by_set[key] = outliers.remove_outliers(matrix, params.outliers, fitted=fitted)
             funnels[key] = outliers.outlier_funnel(matrix, params.outliers, fitted=fitted)
@@ -66,10 +72,23 @@ def score_and_publish(spark: SparkSession, tables: RetailTables, params: RunPara
     """Score ``audience`` (by default the table of that name), save the funnels and publish the scores."""
     matrices = prepare_scoring(tables, params, models, audience)
     scores, funnels = score_campaigns(spark, matrices, params, models)
-    store.save("outlier_funnels", funnel_table(funnels), version)
+    version = store.save("outlier_funnels", funnel_table(funnels), version)
     return publish_scores(scores, store, version=version, table=table)
 
 
+def score_audiences(spark: SparkSession, tables: RetailTables, params: RunParams, models: dict[str, CampaignModel],
+                    audiences: DataFrame) -> DataFrame:
+    """Scores of a separate audience per campaign, given as ``campaign`` and ``customer_id``.
+
+    Fences come from each campaign's own audience, features of all of them from one pass over the sales.
+    """
+    audiences = stored(audiences.select("campaign", "customer_id"), "audiences")
+    members = [(c.key, c, audiences.where(F.col("campaign") == c.key).select("customer_id")) for c in params.campaigns]
+    built = feature_matrices(tables, members, params.score_features, segment_fills={c.key: models[c.key].segment_fills for c in params.campaigns})
+    return reduce(DataFrame.unionByName, [
+        score_campaigns(spark, {set_key(c): built[c.key].frame}, replace(params, campaigns=(c,)), models)[0] for c in params.campaigns])
+
+
 def top_per_campaign(scores: DataFrame, k: int, *, by=("cat_name", "brand_name"),
                      score: str = "calibrated_score") -> DataFrame:
     """The k best-scored customers of each campaign (ties by smaller id), with rank 1 for the best.

@@ -9,6 +9,7 @@ suffixes are ``md``, ``mk``, ``bf`` and ``pr``.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from audiencekit.config import (
     Campaign,
@@ -64,6 +65,17 @@ STANDARD_RUN = RunParams(
     description="weekly run",
 )
 
+MIXED_RUN = replace(STANDARD_RUN, campaigns=(CAMPAIGN_A, CATEGORY_CAMPAIGN),
+                    labels=LabelParams(window=LABEL_WINDOW, percentile=30.0, category_formats=MAIN_FORMATS))
+
+# the standard run as it would have been a month earlier, and the month in which its scores are tested
+BACKTEST_LONG, BACKTEST_SHORT = Period(D(2025, 8, 1), D(2025, 11, 1)), Period(D(2025, 10, 1), D(2025, 11, 1))
+BACKTEST_RUN = replace(
+    STANDARD_RUN, labels=replace(LABELS, window=BACKTEST_LONG),
+    train_features=replace(TRAIN_FEATURES, long=BACKTEST_LONG, short=BACKTEST_SHORT, calc_dt=D(2025, 11, 2)),
+    score_features=replace(TRAIN_FEATURES, long=BACKTEST_LONG, short=BACKTEST_SHORT, calc_dt=D(2025, 11, 1)))
+BACKTEST_MONTH = Period(D(2025, 11, 1), D(2025, 12, 1))
+
 CATEGORY_RUN = RunParams(
     campaigns=(CATEGORY_CAMPAIGN,),
     labels=CATEGORY_LABELS,

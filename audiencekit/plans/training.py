@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from audiencekit.sources.versioned import VersionedStore, new_version
 
 log = logging.getLogger(__name__)
 
+SCORE_TABLE_SCHEMA = ("customer_id bigint, score double, calibrated_score double, score_type string, calc_date date, "
+                      "description string, cat_name string, brand_name string")
 SCORE_TABLE_COLUMNS = ("customer_id", "score", "calibrated_score", "score_type", "calc_date", "description",
                        "cat_name", "brand_name")
 
@@ -40,7 +44,10 @@ def set_key(campaign: Campaign) -> str:
 
 
 def label_campaigns(tables: RetailTables, params: RunParams, campaigns) -> DataFrame:
-    """campaign, customer_id, target, threshold for every campaign, from one read per mode."""
+    """Every campaign's buyers with their purchase metrics, target and threshold, from one read per mode.
+
+    Metrics that only the other mode has are null.
+    """
     campaigns = list(campaigns)
     out = []
     brand = [c for c in campaigns if c.brand_mode]
@@ -49,24 +56,29 @@ def label_campaigns(tables: RetailTables, params: RunParams, campaigns) -> DataF
                                          params.labels.window, brand, params.labels.formats)
         aff = labels.share_of_wallet(labels.brand_affinity(seeds, brand, tables.eligible_customers))
         metric = params.labels.label_metric(brand[0])
-        lab = labels.percentile_label(aff, metric, params.labels.percentile)
-        out.append(lab.select("campaign", "customer_id", "target", "threshold"))
+        out.append(labels.percentile_label(aff, metric, params.labels.percentile))
     category = [c for c in campaigns if not c.brand_mode]
     if category:
-        formats = params.labels.formats
+        formats = params.labels.category_formats or params.labels.formats
         seeds = extract.category_seed_lines(tables.receipt_lines, tables.stores, tables.products, None,
                                             params.labels.window, formats)
         aff = labels.share_of_wallet(labels.category_affinity(seeds, category, tables.eligible_customers),
                                      brand_mode=False)
         metric = params.labels.label_metric(category[0])
-        lab = labels.percentile_label(aff, metric, params.labels.percentile)
-        out.append(lab.select("campaign", "customer_id", "target", "threshold"))
+        out.append(labels.percentile_label(aff, metric, params.labels.percentile))
     result = out[0]
     for extra in out[1:]:
-        result = result.unionByName(extra)
+        result = result.unionByName(extra, allowMissingColumns=True)
     return result
 
 
+@dataclass(frozen=True)
+class Encoders:
+    """What an audience's features take from training: region codes and the clusters of unknown segments."""
+    region_codes: dict[str, int]
+    segment_fills: dict[str, int | None]
+
+
 @dataclass
 class TrainingData:
     labels: DataFrame
@@ -131,12 +143,14 @@ def score_table(scores: DataFrame, campaign: Campaign, calc_dt, description: str
         F.lit(campaign.cat_name).alias("cat_name"), F.lit(campaign.brand_name).alias("brand_name"))
 
 
-def train_campaigns(data: TrainingData, params: RunParams, store: VersionedStore
+def train_campaigns(data: TrainingData, params: RunParams, store: VersionedStore, *, at_once: int = 4
                     ) -> tuple[dict[str, CampaignModel], DataFrame]:
-    """Fit, calibrate and save one model per campaign; score the training population."""
-    models: dict[str, CampaignModel] = {}
-    tables = []
-    for c in data.campaigns:
+    """Fit, calibrate and save one model per campaign; score the training population and save that too.
+
+    Fitting is a long row of short jobs that leave most of a cluster idle, so ``at_once`` campaigns
+    are fitted side by side.  Their results don't depend on each other.
+    """
+    def fit(c: Campaign) -> tuple[CampaignModel, DataFrame]:
         key = set_key(c)
         training = data.training_set(c)
         model, _ = train_campaign_model(training, c, params.model, region_codes=data.region_codes[key],
@@ -145,14 +159,24 @@ def train_campaigns(data: TrainingData, params: RunParams, store: VersionedStore
         path = store.new_path(name, data.version)
         model.save(path)
         store.commit(name, data.version, path)
-        models[c.key] = model
-        tables.append(score_table(model.score(data.matrices[key].join(
+        return model, score_table(model.score(data.matrices[key].join(
             training.select("customer_id"), on="customer_id", how="left_semi")),
-            c, params.train_features.calc_dt, params.description, "training_score"))
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return models, out
+            c, params.train_features.calc_dt, params.description, "training_score")
+
+    with ThreadPoolExecutor(at_once) as pool:
+        models, tables = zip(*pool.map(fit, data.campaigns))
+    store.save("training_scores", reduce(DataFrame.unionByName, tables), data.version)
+    return {c.key: m for c, m in zip(data.campaigns, models)}, store.load("training_scores", data.version)
+
+
+def load_encoders(store: VersionedStore, campaigns, version: str | None = None) -> dict[str, Encoders]:
+    """Each campaign's region codes and segment fills from the named or latest complete training data."""
+    out = {}
+    for c in campaigns:
+        regions, fills = f"regions/{slug(set_key(c))}", f"segment_fills/{slug(set_key(c))}"
+        v = version or store.latest(fills)
+        out[c.key] = Encoders(region_codes(store.load(regions, v)), {r.column: r.fill for r in store.load(fills, v).collect()})
+    return out
 
 
 def load_models(spark: SparkSession, store: VersionedStore, campaigns, version: str | None = None

@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from audiencekit.session import scratch_path
+
 
 def stage_table(df: DataFrame, name: str, *, buckets: int = 64, key: str = "customer_id") -> DataFrame:
     """Write ``df`` as a managed table bucketed and sorted by ``key``, replacing any earlier one."""
@@ -30,3 +32,10 @@ def staged(df: DataFrame, name: str, **kwargs):
         yield stage_table(df, name, **kwargs)
     finally:
         drop_table(spark, name)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared scratch folder and read it back, for results that several steps read."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,7 +14,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import datetime as dt
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -34,6 +35,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from audiencekit.functions.columns import ts_literal
+
 MONEY = DecimalType(18, 2)
 
 RECEIPT_LINE_SCHEMA = StructType([
@@ -147,10 +150,30 @@ class RetailTables:
         return self._get("audience")
 
 
+    def before(self, day: dt.date) -> RetailTables:
+        """The same tables without sales from ``day`` on, as they could have been seen then."""
+        out = RetailTables(self.spark, self.root)
+        for name in ("receipt_lines", "receipts"):
+            setattr(out, name, getattr(self, name).where(F.col("ts") < ts_literal(day)))
+        return out
+
+
 def load_tables(spark: SparkSession, root: str) -> RetailTables:
     return RetailTables(spark, root)
 
 
+#: Tables that training data and models are made from.
+TRAINING_TABLES = ("receipt_lines", "receipts", "stores", "products", "customers", "segments", "eligible_customers")
+
+
+def table_identity(spark: SparkSession, root: str, names: Sequence[str] = TRAINING_TABLES) -> str:
+    """Changes when any file of the tables is added, removed or replaced; the files aren't read."""
+    paths = [f"{root.rstrip('/')}/{name}.parquet" for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()
+    return f"{found[0]}:{found[1]}"
+
+
 def _looks_like_query(source: str) -> bool:
     head = source.lstrip().split(None, 1)[0].upper() if source.strip() else ""
     return head in ("SELECT", "WITH", "FROM", "VALUES", "TABLE")

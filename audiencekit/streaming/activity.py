@@ -18,6 +18,11 @@ from audiencekit.functions.columns import day_of, is_valid_sale
 from audiencekit.streaming.batchlog import BatchLog
 
 
+# receipts already counted, and the type of added amounts
+COUNTED = "customer_id bigint, receipt_id binary, day date"
+TOTAL = "decimal(28,2)"
+
+
 def _seen(log: BatchLog, spark: SparkSession, batch_id: int, days: list) -> DataFrame | None:
     seen = log.read(spark, before=batch_id)
     if seen is None or not days:
@@ -30,8 +35,9 @@ class DailyActivitySink:
 
     def __init__(self, root: str, window: Period):
         self.window = window
-        self.receipts = BatchLog(f"{root}/receipts")
-        self.deltas = BatchLog(f"{root}/daily_deltas")
+        self.receipts = BatchLog(f"{root}/receipts", COUNTED)
+        self.deltas = BatchLog(f"{root}/daily_deltas",
+                               f"customer_id bigint, day date, amount {TOTAL}, new_receipts bigint, lines bigint")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -48,7 +54,7 @@ class DailyActivitySink:
                 fresh = fresh.join(seen.select(*keys), on=keys, how="left_anti")
             flagged = per_receipt.join(fresh.withColumn("new", F.lit(1)), on=keys, how="left")
             deltas = flagged.groupBy("customer_id", "day").agg(
-                F.sum("amount").alias("amount"),
+                F.sum("amount").cast(TOTAL).alias("amount"),
                 F.coalesce(F.sum("new"), F.lit(0)).cast("long").alias("new_receipts"),
                 F.sum("lines").cast("long").alias("lines"))
             self.deltas.write(deltas, batch_id)
@@ -70,8 +76,9 @@ class CustomerTotalsSink:
     """Per customer: valid spend, active days, receipts and last purchase day (exact repeats once)."""
 
     def __init__(self, root: str):
-        self.receipts = BatchLog(f"{root}/receipts")
-        self.deltas = BatchLog(f"{root}/totals_deltas")
+        self.receipts = BatchLog(f"{root}/receipts", COUNTED)
+        self.deltas = BatchLog(f"{root}/totals_deltas",
+                               f"customer_id bigint, amount {TOTAL}, new_receipts bigint, new_days bigint, last_day date")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -88,7 +95,7 @@ class CustomerTotalsSink:
                 new_days = new_days.join(seen.select("customer_id", "day").distinct(),
                                          on=["customer_id", "day"], how="left_anti")
             day_counts = new_days.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_days"))
-            deltas = (new.groupBy("customer_id").agg(F.sum("amount").alias("amount"),
+            deltas = (new.groupBy("customer_id").agg(F.sum("amount").cast(TOTAL).alias("amount"),
                                                      F.count(F.lit(1)).alias("new_receipts"),
                                                      F.max("day").alias("last_day"))
                          .join(day_counts, on="customer_id", how="left")

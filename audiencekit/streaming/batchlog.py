@@ -17,8 +17,11 @@ from audiencekit.sources.versioned import path_is_missing
 
 
 class BatchLog:
-    def __init__(self, root: str):
+    """``schema`` declares the rows, so that batches without any are read like the others."""
+
+    def __init__(self, root: str, schema: str):
         self.root = root.rstrip("/")
+        self.schema = f"{schema}, batch_id bigint"
 
     def write(self, df: DataFrame, batch_id: int, *, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("overwrite")
@@ -29,7 +32,7 @@ class BatchLog:
     def read(self, spark: SparkSession, *, before: int | None = None) -> DataFrame | None:
         """All written batches (optionally only those before a batch id); None when empty."""
         try:
-            df = spark.read.option("basePath", self.root).parquet(f"{self.root}/batch_id=*")
+            df = spark.read.schema(self.schema).option("basePath", self.root).parquet(f"{self.root}/batch_id=*")
         except AnalysisException as error:
             if path_is_missing(error):
                 return None

@@ -15,7 +15,7 @@ from audiencekit.config import RunParams
 from audiencekit.functions.columns import distinct_ids, is_valid_sale
 from audiencekit.plans.scoring import prepare_scoring
 from audiencekit.operators.model import CampaignModel
-from audiencekit.plans.training import score_table, set_key
+from audiencekit.plans.training import SCORE_TABLE_SCHEMA, score_table, set_key
 from audiencekit.sources.tables import RetailTables
 from audiencekit.streaming.batchlog import BatchLog
 
@@ -25,7 +25,7 @@ class RescoringSink:
         self.tables = tables
         self.params = params
         self.models = models
-        self.scores = BatchLog(f"{root}/scores")
+        self.scores = BatchLog(f"{root}/scores", SCORE_TABLE_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         changed = (batch.where(is_valid_sale()).select("customer_id").distinct()
