@@ -61,5 +61,6 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, *, limit: int
             yield pa.RecordBatch.from_arrays([b["content"], pa.array([version] * len(n)), n], ["content", "tokenizer", "n_tokens"])
 
     misses.select("content", "text").mapInArrow(encode, CACHE).write.mode("append").parquet(cache)
-    return sizes.join(known(), "content", "left").select(
+    # stored, as Spark can't split the join for a text of very many documents while an aggregation is part of it
+    return sizes.join(kept(known(), "known-counts"), "content", "left").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

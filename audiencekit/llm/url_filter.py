@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencekit.llm.line_dedup import UPPER
+from audiencekit.llm.staging import kept
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], *, worst: float = 0.5
     rule, allow = longest_rule(F.col("host"), F.col("path"), rules)
     ruled = split.withColumns({"rule": rule, "_allow": allow})
     reputation = host_reputation(ruled.select("host", (~F.col("_allow")).alias("bad")))
-    judged = ruled.join(reputation.select("host", "bad_share", F.col("bad_sd").alias("_bad_sd")), "host", "left")
+    # stored, as Spark can't split the join for a very common host while an aggregation is part of it
+    reputation = kept(reputation.select("host", "bad_share", F.col("bad_sd").alias("_bad_sd")), "reputations")
+    judged = ruled.join(reputation, "host", "left")
     low = F.col("bad_share") - sds * F.col("_bad_sd")
     good = F.coalesce("_allow", low <= worst, F.lit(True))
     return judged.select(*[c for c in ruled.columns if c != "_allow"],

@@ -183,7 +183,7 @@ def test_url_rules_and_reputation(spark):
     rules = [url_filter.UrlRule("good.com", "/a/", True), url_filter.UrlRule("com", "/bad", False), url_filter.UrlRule("good.com", "/a/b", False)]
     urls = ["http://x.Good.com/a/1?q=/bad", "http://good.com/a/b", "http://notgood.com/a/1", None, "no scheme", "http://h.net?x#y",
             *["http://spam.com/bad/%d" % i for i in range(40)], "http://spam.com/else"]
-    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, rule string")
+    pages = spark.createDataFrame([(i, u, *"xyz") for i, u in enumerate(urls)], "page_id long, url string, rule string, bad_sd string, n_known string")
     out = {r.page_id: r for r in url_filter.judge_urls(pages, rules).collect()}
     assert [(out[i].host, out[i].path, out[i].rule) for i in range(6)] == [
         ("x.good.com", "/a/1", "good.com/a/"), ("good.com", "/a/b", "good.com/a/b"), ("notgood.com", "/a/1", None),
