@@ -3,6 +3,8 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from audiencekit.config import Period
 from audiencekit.operators import activity, extract
 from audiencekit.operators.prepare import conform_types
@@ -52,6 +54,16 @@ def test_stage_table_replaces_and_drops(spark):
     assert not spark.catalog.tableExists("ak_stage_probe")
 
 
+def test_a_very_large_customer_lies_in_several_files(spark):
+    rows = [(1000, i) for i in range(4000)] + [(i % 300, -i) for i in range(3000)] + [(None, 5)]
+    df = spark.createDataFrame(rows, "customer_id bigint, n int")
+    with staging.staged(df, "ak_stage_skew", bucket_rows=500) as t:
+        assert t.columns == df.columns and sorted(map(tuple, t.collect()), key=str) == sorted(rows, key=str)
+        files = t.withColumn("file", F.input_file_name()).groupBy("customer_id").agg(F.count_distinct("file").alias("files")).collect()
+    found = {r.customer_id: r.files for r in files}
+    assert found.pop(1000) > 3 and set(found.values()) == {1}
+
+
 def test_conform_types_errors_on_overflow_and_ignores_unknown(spark):
     df = spark.createDataFrame([(1, 5_000_000_000)], "a int, b bigint")
     out = conform_types(df, {"a": "bigint", "zzz": "int"})
