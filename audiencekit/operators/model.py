@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from audiencekit.config import Campaign, ModelParams
+from audiencekit.functions.isotonic import rising_blocks
 from audiencekit.operators.evaluate import OneClassError
 from audiencekit.operators.prepare import encode_region
 from audiencekit.session import checkpoint_dir
@@ -72,9 +73,13 @@ def positive_probability(scored: DataFrame, output: str = "score") -> DataFrame:
 
 
 def fit_calibrator(scored: DataFrame, *, score: str = "score", label: str = "target") -> IsotonicRegressionModel:
-    """Non-decreasing least-squares map from score to label; equal scores are pooled."""
-    data = scored.select(F.col(score).cast("double").alias("score"), F.col(label).cast("double").alias("label"))
-    return IsotonicRegression(featuresCol="score", labelCol="label", predictionCol="calibrated",
+    """Non-decreasing least-squares map from score to label; equal scores are pooled.
+
+    The executors find its blocks (``rising_blocks``), so the driver receives only the map itself.
+    """
+    ends = F.explode(F.array_distinct(F.array("low", "high"))).alias("score")
+    data = rising_blocks(scored, score, label).select(ends, (F.col("total") / F.col("weight")).alias("label"), "weight")
+    return IsotonicRegression(featuresCol="score", labelCol="label", weightCol="weight", predictionCol="calibrated",
                               isotonic=True).fit(data)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from audiencekit.config import Period
 from audiencekit.operators import (
     activity,
+    candidates,
     evaluate,
     extract,
     features,
@@ -208,6 +209,13 @@ def multi_campaign_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return lab.select("campaign", "customer_id", "rto_brand", "target", "threshold")
 
 
+def campaign_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every brand in every category with its buyers and core buyers, to find campaigns worth running."""
+    t = load_tables(spark, tables_dir)
+    seeds = extract.category_seed_lines(t.receipt_lines, t.stores, t.products, t.eligible_customers, S.LABEL_WINDOW, ())
+    return candidates.campaign_candidates(seeds, percentile=S.LABELS.percentile)
+
+
 # ---------------------------------------------------------------- activity features
 
 def _audience_lines(t, window, products_filter=None):

@@ -65,6 +65,8 @@ STANDARD_RUN = RunParams(
     description="weekly run",
 )
 
+CONTACT_RUN = replace(STANDARD_RUN, campaigns=(CAMPAIGN_A, CAMPAIGN_B, CAMPAIGN_C))
+
 MIXED_RUN = replace(STANDARD_RUN, campaigns=(CAMPAIGN_A, CATEGORY_CAMPAIGN),
                     labels=LabelParams(window=LABEL_WINDOW, percentile=30.0, category_formats=MAIN_FORMATS))
 

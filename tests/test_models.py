@@ -1,4 +1,5 @@
 import math
+import random
 
 import numpy as np
 import pandas as pd
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from audiencekit.config import Campaign, ModelParams
+from audiencekit.functions.isotonic import rising_blocks
 from audiencekit.operators import evaluate
 from audiencekit.operators.model import CampaignModel, calibration_table, train_campaign_model
 
@@ -79,6 +81,27 @@ def test_isotonic_example(spark):
     assert np.allclose(got, [0, 1 / 6, 2 / 3, 1])
 
 
+def pooled(points):
+    """The isotonic fit by brute force: each value is the largest of the smallest means around it."""
+    ys = [points[x] for x in sorted(points)]
+    mean = lambda i, j: sum(map(sum, ys[i:j])) / sum(map(len, ys[i:j]))
+    return {x: max(min(mean(i, j) for j in range(k + 1, len(ys) + 1)) for i in range(k + 1)) for k, x in enumerate(sorted(points))}
+
+
+def test_blocks_merged_over_several_levels_equal_brute_force(spark):
+    rng = random.Random(4)
+    rows = [(s, int(rng.random() < s)) for s in (round(rng.random(), 2) for _ in range(400))] + [(None, 1), (0.5, None)]
+    points = {}
+    for s, y in rows:
+        if None not in (s, y):
+            points.setdefault(s, []).append(y)
+    blocks = rising_blocks(spark.createDataFrame(rows, "s double, y int"), "s", "y", points_per_task=9, fan_in=3).collect()
+    expected = pooled(points)
+    assert {x: next(b.total / b.weight for b in blocks if b.low <= x <= b.high) for x in points} == pytest.approx(expected)
+    assert len(blocks) == len({round(v, 9) for v in expected.values()}) and sum(b.weight for b in blocks) == 400
+    assert rising_blocks(spark.createDataFrame([], "s double, y int"), "s", "y").count() == 0
+
+
 def test_roc_example_and_one_class(spark):
     df = spark.createDataFrame([(0.1, 0), (0.4, 0), (0.35, 1), (0.8, 1)], "score double, target int")
     curve = evaluate.roc_curve(df).orderBy(F.desc("threshold")).collect()

@@ -1,6 +1,7 @@
 """Preparing, widening and questioning campaign scores."""
 
 import datetime as dt
+import math
 import random
 from dataclasses import replace
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from audiencekit.config import ModelParams
+from audiencekit.operators.contacts import select_contacts
 from audiencekit.operators.drift import compare_distributions
 from audiencekit.operators.evaluate import decile_lift, score_deciles
 from audiencekit.operators.extract import campaign_buyers
@@ -62,6 +64,38 @@ def test_deciles_and_lift(spark):
     assert got["a", 1].lift == pytest.approx(np.mean(expected["a", 1]) / (46 / 137)) and got["b", 3].lift is None
 
 
+def chosen(rows, percent):
+    """Who is selected when all rows are gone through one by one."""
+    room = {c: math.ceil(sum(r[3:] == c for r in rows) * percent / 100) for c in {r[3:] for r in rows}}
+    taken = {}
+    for r in sorted(rows, key=lambda r: (-r[2], -r[1], r[0], *r[3:])):
+        if r[0] not in taken and room[r[3:]]:
+            taken[r[0]] = r
+            room[r[3:]] -= 1
+    return set(taken.values())
+
+
+@pytest.mark.parametrize("percent", [5, 20, 60, 100])
+def test_contacts_equal_going_through_all_rows(spark, percent):
+    rng = random.Random(percent)
+    rows = []
+    for n, brand in ((200, "a"), (150, "b"), (90, "c"), (1, "d")):
+        for i in rng.sample(range(220), n):
+            score = round(rng.random(), 2)
+            rows.append((i, score, math.floor(4 * score) / 4, "hair", brand))
+    schema = "customer_id long, score double, calibrated_score double, cat_name string, brand_name string"
+    got = select_contacts(spark.createDataFrame(rows, schema), percent=percent).collect()
+    assert {tuple(r)[:5] for r in got if r.selected} == chosen(rows, percent) and sorted(tuple(r)[:5] for r in got) == sorted(rows)
+
+
+def test_contacts_example_and_no_scores(spark):
+    schema = "customer_id long, score double, calibrated_score double, cat_name string, brand_name string"
+    rows = [(1, .9, .9, "A", "x"), (2, .7, .7, "A", "x"), (1, .8, .8, "B", "x"), (2, .6, .6, "B", "x")]
+    got = select_contacts(spark.createDataFrame(rows, schema), percent=50).where("selected").collect()
+    assert {(r.cat_name, r.customer_id) for r in got} == {("A", 1), ("B", 2)}
+    assert select_contacts(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_campaign_buyers_are_marked_by_any_brand_purchase(spark, sf001):
     t = load_tables(spark, sf001)
     got = {(r.campaign, r.customer_id): r.bought_brand for r in campaign_buyers(t.receipt_lines, t.products, SMALL.campaigns, S.LABEL_WINDOW).collect()}
