@@ -150,7 +150,11 @@ class OutlierPolicy:
 
 @dataclass(frozen=True)
 class ModelParams:
-    """Boosted-tree settings; brand mode uses ``trees``, category mode ``category_trees``."""
+    """Boosted-tree settings; brand mode uses ``trees``, category mode ``category_trees``.
+
+    ``rows_per_task`` is how many training rows a task reads in each of the passes that every tree level
+    takes.  Split candidates are drawn per task, so another value can give slightly different trees.
+    """
 
     trees: int = 200
     category_trees: int = 400
@@ -162,6 +166,7 @@ class ModelParams:
     seed: int = 42
     split_seed: int = 27
     holdout_fraction: float = 0.2
+    rows_per_task: int = 200_000
 
     def tree_count(self, campaign: Campaign) -> int:
         return self.trees if campaign.brand_mode else self.category_trees

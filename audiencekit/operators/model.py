@@ -28,10 +28,6 @@ from audiencekit.session import checkpoint_dir
 
 NON_FEATURES = ("customer_id", "target", "campaign", "part", "fold", "threshold")
 
-# boosted trees make one pass per tree level; below this many rows per partition the
-# per-task overhead outweighs the parallelism, so small training frames are coalesced
-ROWS_PER_TRAINING_PARTITION = 200_000
-
 
 def model_inputs(matrix_columns) -> list[str]:
     """Model feature order: every matrix column but ids and labels, region as its code."""
@@ -56,7 +52,7 @@ def fit_classifier(train: DataFrame, params: ModelParams, trees: int, *, label:
     if len(counts) < 2:
         raise OneClassError(f"cannot fit a classifier: training data has one class only ({list(counts)})")
     data = train.select("features", F.col(label).cast("double").alias("label"))
-    partitions = max(1, -(-sum(counts.values()) // ROWS_PER_TRAINING_PARTITION))
+    partitions = max(1, -(-sum(counts.values()) // params.rows_per_task))
     data = data.coalesce(partitions)
     if cut_lineage:
         checkpoint_dir(train.sparkSession)

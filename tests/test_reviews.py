@@ -96,6 +96,13 @@ def test_contacts_example_and_no_scores(spark):
     assert select_contacts(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_contact_list_from_raw_tables(spark, sf001, monkeypatch):
+    monkeypatch.setattr(S, "CONTACT_RUN", replace(S.CONTACT_RUN, model=SMALL.model))
+    got = reviews.contact_list_job(spark, sf001).collect()
+    assert {tuple(r)[:5] for r in got if r.selected} == chosen([tuple(r)[:5] for r in got], 20)
+    assert len({r.brand_name for r in got if r.selected}) == 3
+
+
 def test_campaign_buyers_are_marked_by_any_brand_purchase(spark, sf001):
     t = load_tables(spark, sf001)
     got = {(r.campaign, r.customer_id): r.bought_brand for r in campaign_buyers(t.receipt_lines, t.products, SMALL.campaigns, S.LABEL_WINDOW).collect()}
