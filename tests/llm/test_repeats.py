@@ -142,3 +142,12 @@ def test_alignment_matches_byte_ranges(spark):
             assert (out[i].n_links, out[i].count_sum) == (len(links), sum(counts[x] for x in links))
             assert out[i].n_best == sum(counts[x] == highest[x[0]] for x in links)
     assert alignment.weigh_links(alignment.align_tokens(docs.limit(0), BYTES_FILE, PIECES_FILE)).count() == 0
+
+
+def test_alignment_keeps_few_words(monkeypatch):
+    texts = [f"again word{i} word{i + 1}" for i in range(40)]
+    expected = [alignment.Aligner(BYTES_FILE, PIECES_FILE)(t) for t in texts]
+    monkeypatch.setattr(alignment, "RECENT_WORDS", 5)
+    one = alignment.Aligner(BYTES_FILE, PIECES_FILE)
+    for text, parts in zip(texts, expected):
+        assert one(text) == parts and len(one.known) + len(one.earlier) <= 2 * (5 + 3)
