@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from audiencekit.config import Campaign, ModelParams
 from audiencekit.functions.isotonic import rising_blocks
 from audiencekit.operators import evaluate
-from audiencekit.operators.model import CampaignModel, calibration_table, train_campaign_model
+from audiencekit.operators.model import CampaignModel, calibration_table, fitting_tasks, train_campaign_model
 
 PARAMS = ModelParams(trees=25, max_depth=4)
 CAMPAIGN = Campaign(categories=("Shampoo",), brands=("Lumera",))
@@ -119,3 +119,7 @@ def test_confusion_and_report(spark):
     assert rep["accuracy"].precision == 0.6 and rep["weighted avg"].support == 5
     empty_pred = evaluate.classification_report(df.withColumn("score", F.lit(0.0)))
     assert {r.label: r.precision for r in empty_pred.collect()}["1"] == 0.0
+
+
+def test_fitting_uses_idle_cores_but_no_tiny_tasks():
+    assert [fitting_tasks(n, 200_000, 12) for n in (0, 2_000, 40_000, 200_000, 10_000_000)] == [1, 1, 5, 12, 50]
