@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,12 +51,14 @@ def late_arrivals(lines: DataFrame, *, late_seconds: int = LATE_SECONDS, session
 
 
 def approx_receipt_counts(lines: DataFrame, window: Period, *, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct receipts and purchase days per customer (HyperLogLog++ sketches).
+    """Estimated distinct receipts and purchase days per customer (HyperLogLog sketches).
 
-    Sketches are merged map-side, so a very large customer costs one sketch
-    per task; every estimate is at least 1 because each customer has a line.
+    ``rsd`` is the largest relative standard deviation.  A sketch is as small as the few values
+    most customers have, and Spark sorts by customer when a task meets many of them, so memory
+    doesn't grow with their number.  Sketches are merged map-side, so a very large customer costs
+    one sketch per task; every estimate is at least 1 because each customer has a line.
     """
     valid = valid_sales(lines, window)
-    return valid.groupBy("customer_id").agg(
-        F.greatest(F.approx_count_distinct("receipt_id", rsd), F.lit(1)).cast("long").alias("receipts"),
-        F.greatest(F.approx_count_distinct("day", rsd), F.lit(1)).cast("long").alias("days"))
+    size = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    estimate = lambda x: F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg(x, size)), F.lit(1)).cast("long")
+    return valid.groupBy("customer_id").agg(estimate("receipt_id").alias("receipts"), estimate(F.unix_date("day")).alias("days"))
