@@ -24,6 +24,8 @@ class BatchLog:
         self.schema = f"{schema}, batch_id bigint"
 
     def write(self, df: DataFrame, batch_id: int, *, partition_by: list[str] | None = None) -> None:
+        if partition_by:  # else every task writes a file of its own for each value
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

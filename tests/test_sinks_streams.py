@@ -14,6 +14,7 @@ from audiencekit.sources.publish import publish_scores
 from audiencekit.sources.tables import RECEIPT_LINE_SCHEMA, read_source
 from audiencekit.sources.versioned import VersionedStore
 from audiencekit.streaming.activity import CustomerTotalsSink, DailyActivitySink, run_to_end, sales_stream
+from audiencekit.streaming.batchlog import BatchLog
 from tests import rows as R
 
 D = dt.date
@@ -146,6 +147,14 @@ def test_customer_totals_stream_equals_batch(spark, tmp_path):
     assert got == {1: (16.0, 3, 3, D(2025, 3, 1)), 2: (None, 1, 1, D(2025, 1, 1))}
 
 
+def test_a_batch_writes_a_file_per_day_not_per_task(spark, tmp_path):
+    log = BatchLog(str(tmp_path), "id bigint, day date")
+    rows = spark.range(400).selectExpr("id", "date_add(DATE'2025-09-01', CAST(id % 5 AS INT)) AS day").repartition(8)
+    log.write(rows, 0, partition_by=["day"])
+    assert len(list(tmp_path.glob("batch_id=0/day=*/*.parquet"))) == 5
+    assert log.read(spark).distinct().count() == 400
+
+
 def test_ingest_receipt_lines_rerun_replaces(spark, tmp_path):
     from audiencekit.sources.ingest import ingest_receipt_lines
 
