@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from audiencekit.sources.staging import stored
+
 #: Values are cut into ranges this fine, relative to their size, to add up shares in parallel.
 RANGES = 512
 
@@ -20,11 +22,11 @@ def compare_distributions(first: DataFrame, second: DataFrame, features: Sequenc
     Values are rounded to ``digits`` first.  Nulls count as rows but not as values.  A side without
     values gives a null mean and distance.
 
-    All features are counted in one pass per side.  Equal values are summed before the shuffle, and
+    Each side is computed once and stored.  All features are counted together.  Equal values are summed before the shuffle, and
     shares run up within ranges of values, so no feature has to be sorted as a whole in one task.
     """
     features, keys = list(features), [*by, "feature"]
-    sides = [df.select(*by, *[F.col(f).cast("double").alias(f) for f in features]).unpivot(list(by), features, "feature", "value")
+    sides = [stored(df.select(*by, *[F.col(f).cast("double").alias(f) for f in features]), "compared").unpivot(list(by), features, "feature", "value")
              .withColumn("side", F.lit(i)) for i, df in enumerate((first, second))]
     per_side = lambda x: [F.sum(F.when(F.col("side") == i, x).otherwise(0)).alias(f"n{i}") for i in (0, 1)]
     both = sides[0].unionByName(sides[1])
