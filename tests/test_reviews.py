@@ -14,7 +14,7 @@ from audiencekit.operators.contacts import select_contacts
 from audiencekit.operators.drift import compare_distributions
 from audiencekit.operators.evaluate import decile_lift, score_deciles
 from audiencekit.operators.extract import campaign_buyers
-from audiencekit.plans import reviews, scoring, training
+from audiencekit.plans import jobs, reviews, scoring, training
 from audiencekit.plans import standard as S
 from audiencekit.sources.tables import load_tables, table_identity
 from audiencekit.sources.versioned import VersionedStore
@@ -174,3 +174,11 @@ def test_stream_may_begin_without_valid_lines(spark, tmp_path):
     sink = DailyActivitySink(f"{tmp_path}/out", S.LONG_WINDOW)
     run_to_end(sales_stream(spark, f"{tmp_path}/in/arrival=*", RECEIPT_LINE_SCHEMA), sink, f"{tmp_path}/ck")
     assert [tuple(r) for r in sink.current(spark).collect()] == [(1, dt.date(2025, 9, 10), 8.0, 1, 2)]
+
+
+def test_fold_scores_need_no_campaign_model(spark, sf001, monkeypatch):
+    monkeypatch.setattr(S, "STANDARD_RUN", SMALL)
+    monkeypatch.setattr(training, "train_campaigns", None)
+    rows = jobs.out_of_fold_scores_job(spark, sf001).collect()
+    assert len({r.customer_id for r in rows}) == len(rows) > 0 and {r.fold for r in rows} >= {0, 1}
+    assert all(0 <= r.score <= 1 for r in rows)
