@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
 
@@ -37,27 +38,31 @@ def prepare_scoring(tables: RetailTables, params: RunParams, models: Mapping[str
     return {key: fm.frame for key, fm in built.items()}
 
 
+def without_outliers(matrices: dict[str, DataFrame], params: RunParams, *, at_once: int = 4
+                     ) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Each category set's customers that the outlier rules keep, and its outlier funnel; needs no model."""
+    def split(matrix: DataFrame) -> tuple[DataFrame, DataFrame]:
+        matrix = stored(matrix, "audience-matrix")  # fences, filter and funnel read it several times
+        fitted = outliers.fences(matrix, params.outliers)
+        return (outliers.remove_outliers(matrix, params.outliers, fitted=fitted),
+                outliers.outlier_funnel(matrix, params.outliers, fitted=fitted))
+
+    with ThreadPoolExecutor(at_once) as pool:
+        return dict(zip(matrices, pool.map(split, matrices.values())))
+
+
+def score_kept(kept: dict[str, tuple[DataFrame, DataFrame]], params: RunParams, models: dict[str, CampaignModel]
+               ) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Every campaign's scores of the customers that ``without_outliers`` kept; also the outlier funnel per campaign."""
+    scores = [score_table(models[c.key].score(kept[set_key(c)][0]), c, params.score_features.calc_dt, params.description)
+              for c in params.campaigns]
+    return reduce(DataFrame.unionByName, scores), {c.key: kept[set_key(c)][1] for c in params.campaigns}
+
+
 def score_campaigns(spark: SparkSession, matrices: dict[str, DataFrame], params: RunParams,
                     models: dict[str, CampaignModel]) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Outlier-filtered scores of every campaign; also the outlier funnel per campaign."""
-    kept_by_set: dict[str, DataFrame] = {}
-    funnels: dict[str, DataFrame] = {}
-    parts = []
-    for c in params.campaigns:
-        key = set_key(c)
-        matrix = matrices[key]
-        if key not in kept_by_set:
-            matrix = stored(matrix, "audience-matrix")  # fences, filter and funnel read it several times
-            fitted = outliers.fences(matrix, params.outliers)
-            kept_by_set[key] = outliers.remove_outliers(matrix, params.outliers, fitted=fitted)
-            funnels[key] = outliers.outlier_funnel(matrix, params.outliers, fitted=fitted)
-        funnels[c.key] = funnels[key]
-        scored = models[c.key].score(kept_by_set[key])
-        parts.append(score_table(scored, c, params.score_features.calc_dt, params.description))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out, {c.key: funnels[c.key] for c in params.campaigns}
+    return score_kept(without_outliers(matrices, params), params, models)
 
 
 def funnel_table(funnels: dict[str, DataFrame]) -> DataFrame:
@@ -68,10 +73,15 @@ def funnel_table(funnels: dict[str, DataFrame]) -> DataFrame:
 def score_and_publish(spark: SparkSession, tables: RetailTables, params: RunParams,
                       models: dict[str, CampaignModel], store: VersionedStore, *,
                       version: str | None = None, table: str | None = None,
-                      audience: DataFrame | None = None) -> DataFrame:
-    """Score ``audience`` (by default the table of that name), save the funnels and publish the scores."""
-    matrices = prepare_scoring(tables, params, models, audience)
-    scores, funnels = score_campaigns(spark, matrices, params, models)
+                      audience: DataFrame | None = None,
+                      kept: dict[str, tuple[DataFrame, DataFrame]] | None = None) -> DataFrame:
+    """Score ``audience`` (by default the table of that name), save the funnels and publish the scores.
+
+    ``kept`` is the audience as ``without_outliers`` returns it, if that is already there.
+    """
+    if kept is None:
+        kept = without_outliers(prepare_scoring(tables, params, models, audience), params)
+    scores, funnels = score_kept(kept, params, models)
     version = store.save("outlier_funnels", funnel_table(funnels), version)
     return publish_scores(scores, store, version=version, table=table)
 
@@ -85,8 +95,9 @@ def score_audiences(spark: SparkSession, tables: RetailTables, params: RunParams
     audiences = stored(audiences.select("campaign", "customer_id"), "audiences")
     members = [(c.key, c, audiences.where(F.col("campaign") == c.key).select("customer_id")) for c in params.campaigns]
     built = feature_matrices(tables, members, params.score_features, segment_fills={c.key: models[c.key].segment_fills for c in params.campaigns})
+    kept = without_outliers({c.key: built[c.key].frame for c in params.campaigns}, params)
     return reduce(DataFrame.unionByName, [
-        score_campaigns(spark, {set_key(c): built[c.key].frame}, replace(params, campaigns=(c,)), models)[0] for c in params.campaigns])
+        score_kept({set_key(c): kept[c.key]}, replace(params, campaigns=(c,)), models)[0] for c in params.campaigns])
 
 
 def top_per_campaign(scores: DataFrame, k: int, *, by=("cat_name", "brand_name"),

@@ -1,8 +1,12 @@
 """Workflow properties over the sf0.01 tables."""
 
+import threading
+from types import SimpleNamespace
+
 from audiencekit.operators import labels
 from audiencekit.operators.extract import brand_seed_lines
 from audiencekit.operators.features import feature_matrices, feature_matrix
+from audiencekit.plans import run
 from audiencekit.plans import standard as S
 from audiencekit.sources.tables import load_tables
 from tests.compare import rows_equal
@@ -22,3 +26,16 @@ def test_shared_build_equals_each_category_set_alone(spark, sf001):
         assert ok, msg
         assert shared[key].segment_fills == alone.segment_fills
         assert shared[key].columns == alone.columns and len(alone.columns) == 109
+
+
+def test_audience_is_prepared_while_models_are_fitted(spark, tmp_path, monkeypatch):
+    prepared, in_time = threading.Event(), []
+    steps = {"prepare_training": lambda *args, **kwargs: SimpleNamespace(encoders=dict),
+             "prepare_scoring": lambda *args: prepared.set() or {},
+             "train_campaigns": lambda *args: in_time.append(prepared.wait(30)),
+             "load_models": lambda *args: {},
+             "score_and_publish": lambda *args, kept=None, **kwargs: kept}
+    for name, step in steps.items():
+        monkeypatch.setattr(run, name, step, raising=False)
+    assert run.train_and_score(spark, None, S.STANDARD_RUN, str(tmp_path)) == {}
+    assert in_time == [True]
