@@ -98,3 +98,19 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(tuple(r) for r in labels.brand_affinity(seeds.repartition(1), [camp]).collect())
     b = sorted(tuple(r) for r in labels.brand_affinity(seeds.repartition(7, "receipt_id"), [camp]).collect())
     assert a == b
+
+
+def test_more_campaigns_take_no_more_passes_for_thresholds(spark):
+    def labelled(values: dict) -> tuple[dict, int]:
+        df = spark.createDataFrame([(c, float(v)) for c, vs in values.items() for v in vs], "campaign string, spend double")
+        group = f"thresholds of {len(values)}"
+        spark.sparkContext.setJobGroup(group, group)
+        out = labels.percentile_label(df, "spend", 30.0)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        spark.sparkContext.setJobGroup("other", "other")
+        return {r.campaign: r.threshold for r in out.collect()}, jobs
+
+    one, few = labelled({"a": [1, 2, 3]})
+    four, many = labelled({"a": [1, 2, 3], "b": [0, -5], "c": [0, 10, 20], "d": [7]})
+    assert one == {"a": 1.6} and four == {"a": 1.6, "b": None, "c": 13.0, "d": 7.0}
+    assert many == few
